@@ -2,13 +2,13 @@
 
 Ids follow a caller-given total order and are consecutive. They are computed without moving rows
 to one task: rows are range-partitioned on the order, numbered within each sorted partition,
-and shifted by the row counts of the partitions before them (one small row per partition). The
+and shifted by the row counts of the partitions before them (one number per partition). The
 numbered rows are checkpointed to the shared folder first, so a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldobs.session import shared_dir, shuffle_partitions
@@ -38,12 +38,15 @@ def with_sequence_ids(df: DataFrame, order: list[str], start: int, id_col: str =
               .withColumn("_seq_part", F.spark_partition_id())
               .withColumn("_seq_pos", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
-    counts = ranged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_n"))
-    before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_seq_part",
-                            F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off"))
-    # One row per partition: the broadcast is bounded by the partition count.
-    numbered = ranged.join(F.broadcast(offsets), "_seq_part")
+    # One count per partition: a list bounded by the partition count, not by the data.
+    counts = dict(ranged.groupBy("_seq_part").count().collect())
+    offsets, running = [], 0
+    for part in range(n):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    numbered = ranged.withColumn(
+        "_seq_off", F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
+                                 F.col("_seq_part") + 1))
     local = F.col("_seq_pos") - F.shiftleft(F.col("_seq_part").cast("long"), 33)
     return (numbered.withColumn(id_col, F.lit(start) + F.col("_seq_off") + local + F.lit(1))
             .drop("_seq_part", "_seq_pos", "_seq_off"))
