@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from fieldobs.operators import merge, wide
 from fieldobs.operators.ids import stored_max_id
+from fieldobs.operators.lookups import SAMPLE_CODE_TABLES, resolve_lookup_ids, resolve_station_names
+from fieldobs.schemas import INCOMING_SAMPLES
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import read_samples_version, write_ordered_csv, write_samples_version
 from fieldobs.sources.tables import read_table
@@ -86,3 +88,55 @@ def load_then_report_job(spark: SparkSession, data_dir: str, limit: float = 100.
                                     read_table(spark, data_dir, "growing_areas"), limit)
     write_ordered_csv(report, new_output_path(spark, "exceedance-report-csv"), REPORT_ORDER)
     return report
+
+
+# Attributes a named batch gives by name; of these, a given name that matches nothing rejects the
+# row, except for units and tide, which are then stored as NULL.
+NAMED_ATTRIBUTES = ["type", "units", "fc_analysis_method", "reason", "tide", "strategy"]
+NAMED_REQUIRED = ["type", "fc_analysis_method", "reason", "strategy"]
+
+
+def resolve_named_batch(named: DataFrame, stations: DataFrame,
+                        lookups: dict[str, DataFrame]) -> DataFrame:
+    """A batch whose station (``state`` and ``station_name``) and codes are given by name, with
+    ids in place of the names and a ``reject_reason`` that is NULL for loadable rows.
+
+    A row is rejected when its station is unknown or ambiguous in its state, its type is missing
+    or unknown, or a method, reason or strategy name is given but unknown. A missing name of an
+    optional attribute is NULL.
+    """
+    codes = {c: SAMPLE_CODE_TABLES[c] for c in NAMED_ATTRIBUTES}
+    resolved = resolve_station_names(resolve_lookup_ids(named, lookups, codes, "_id"), stations)
+    reason = F.when(F.col("station_status") != "ok",
+                    F.concat(F.lit("station_"), F.col("station_status")))
+    reason = reason.when(F.col("type_id").isNull(), F.lit("unknown_type"))
+    for c in NAMED_REQUIRED[1:]:
+        reason = reason.when(F.col(c).isNotNull() & F.col(c + "_id").isNull(),
+                             F.lit(f"unknown_{c}"))
+    return resolved.withColumn("reject_reason", reason)
+
+
+def named_batch_as_ids(resolved: DataFrame) -> DataFrame:
+    """Accepted rows of a resolved named batch in the incoming-samples layout."""
+    out = []
+    for field in INCOMING_SAMPLES.fields:
+        source = field.name + "_id" if field.name in NAMED_ATTRIBUTES else field.name
+        out.append(F.col(source).cast(field.dataType).alias(field.name))
+    return resolved.filter(F.col("reject_reason").isNull()).select(*out)
+
+
+def insert_samples_by_name(spark: SparkSession, stored: DataFrame, named: DataFrame,
+                           stations: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+    """Resolve a named batch and insert its accepted rows, a stored row winning a key conflict.
+
+    Writes the rejects (``record_seq``, ``reject_reason``) and the next samples version to fresh
+    locations under the shared folder; returns the next version.
+    """
+    resolved = resolve_named_batch(named, stations, lookups).persist()
+    rejects = new_output_path(spark, "named-samples-rejects")
+    resolved.filter(F.col("reject_reason").isNotNull()).select(
+        "record_seq", "state", "station_name", "reject_reason").write.parquet(rejects)
+    path = next_version(spark, stored, named_batch_as_ids(resolved), "insert_ignore",
+                        "samples-by-name")
+    resolved.unpersist()
+    return read_samples_version(spark, path)
