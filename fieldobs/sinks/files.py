@@ -25,18 +25,21 @@ CSV_OPTIONS = {"nullValue": "", "emptyValue": "\"\"", "timestampNTZFormat": SQL_
                "escape": "\""}
 
 
-def csv_lines(df: DataFrame) -> Column:
+def csv_lines(df: DataFrame, columns: list[str] | None = None) -> Column:
     """Each row as one CSV line: NULL as an empty field, text quoted when it needs to be."""
-    return F.to_csv(F.struct(*[F.col(c) for c in df.columns]), CSV_OPTIONS)
+    return F.to_csv(F.struct(*[F.col(f"`{c}`") for c in (columns or df.columns)]), CSV_OPTIONS)
 
 
-def write_ordered_csv(df: DataFrame, path: str, order: list[Column | str] | None = None) -> str:
-    """Write ``df`` as CSV text with one header line and rows sorted by ``order`` (ascending, NULLs
-    last). Part files taken in name order concatenate to one CSV document."""
-    header = ",".join(_quote_header(c) for c in df.columns)
+def write_ordered_csv(df: DataFrame, path: str, order: list[Column | str] | None = None,
+                      columns: list[str] | None = None) -> str:
+    """Write ``df`` (or only ``columns`` of it) as CSV text with one header line and rows sorted by
+    ``order`` (ascending, NULLs last). Part files taken in name order concatenate to one CSV
+    document."""
+    columns = columns or df.columns
+    header = ",".join(_quote_header(c) for c in columns)
     order = [F.col(o) if isinstance(o, str) else o for o in (order or [])]
     body = df.select(F.lit(1).alias("_part_rank"), *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                     csv_lines(df).alias("value"))
+                     csv_lines(df, columns).alias("value"))
     head = df.sparkSession.createDataFrame([(0, header)], "_part_rank int, value string")
     for i in range(len(order)):
         head = head.withColumn(f"_o{i}", F.lit(None).cast(body.schema[f"_o{i}"].dataType))
@@ -56,7 +59,8 @@ def read_csv_lines(spark, path: str, schema: T.StructType) -> DataFrame:
     """Parse CSV text written by :func:`write_ordered_csv` back into typed rows."""
     header = ",".join(_quote_header(f.name) for f in schema.fields)
     text = spark.read.text(path).filter(F.col("value") != header)
-    parsed = text.select(F.from_csv("value", schema.simpleString(), CSV_OPTIONS).alias("r"))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = text.select(F.from_csv("value", ddl, CSV_OPTIONS).alias("r"))
     return parsed.select("r.*")
 
 
