@@ -140,3 +140,63 @@ def insert_samples_by_name(spark: SparkSession, stored: DataFrame, named: DataFr
                         "samples-by-name")
     resolved.unpersist()
     return read_samples_version(spark, path)
+
+
+# The loads stated in SQL over views named after the tables (DuckDB dialect). Keys compare
+# null-safe; a window partition groups NULL keys together, as the loads do.
+
+_BODY = ("sample_datetime, date_only, station_id, tide, strategy, reason, fc_analysis_method, type, "
+         "units, value, flag, sample_depth_type, sample_depth")
+_SAME_KEY = """s.sample_datetime IS NOT DISTINCT FROM w.sample_datetime
+    AND s.station_id IS NOT DISTINCT FROM w.station_id
+    AND s.type IS NOT DISTINCT FROM w.type
+    AND s.sample_depth_type IS NOT DISTINCT FROM w.sample_depth_type"""
+
+
+def _winners_sql(direction: str) -> str:
+    return f"""w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY sample_datetime, station_id, type, sample_depth_type
+      ORDER BY record_seq {direction}) AS rn
+    FROM incoming_samples) WHERE rn = 1
+)"""
+
+
+def _new_rows_sql(direction: str) -> str:
+    return f"""SELECT (SELECT coalesce(max(id), 0) FROM stored_samples)
+         + row_number() OVER (ORDER BY record_seq) AS id, loaded_at AS row_update_date, {_BODY}
+FROM w WHERE NOT EXISTS (SELECT 1 FROM stored_samples s WHERE {_SAME_KEY})"""
+
+
+_UPDATED_SQL = f"""SELECT s.id, s.row_update_date, s.sample_datetime, s.date_only, s.station_id,
+       CASE WHEN w.rn IS NULL THEN s.tide ELSE w.tide END AS tide,
+       CASE WHEN w.rn IS NULL THEN s.strategy ELSE w.strategy END AS strategy,
+       CASE WHEN w.rn IS NULL THEN s.reason ELSE w.reason END AS reason,
+       CASE WHEN w.rn IS NULL THEN s.fc_analysis_method ELSE w.fc_analysis_method END
+         AS fc_analysis_method,
+       s.type,
+       CASE WHEN w.rn IS NULL THEN s.units ELSE w.units END AS units,
+       CASE WHEN w.rn IS NULL THEN s.value ELSE w.value END AS value,
+       CASE WHEN w.rn IS NULL THEN s.flag ELSE w.flag END AS flag,
+       s.sample_depth_type, s.sample_depth
+FROM stored_samples s LEFT JOIN w ON {_SAME_KEY}"""
+
+INSERT_IGNORE_SAMPLES_SQL = f"""
+WITH {_winners_sql("ASC")}
+SELECT id, row_update_date, {_BODY} FROM stored_samples
+UNION ALL
+{_new_rows_sql("ASC")}
+"""
+
+UPDATE_SAMPLES_SQL = f"""
+WITH {_winners_sql("DESC")}
+{_UPDATED_SQL}
+"""
+
+UPSERT_SAMPLES_SQL = f"""
+WITH {_winners_sql("DESC")}
+{_UPDATED_SQL}
+UNION ALL
+{_new_rows_sql("DESC")}
+"""

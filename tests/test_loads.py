@@ -4,7 +4,6 @@ plus the properties a load must keep (ids, idempotence)."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldobs.operators import merge
 from fieldobs.plans import exports, loads
@@ -12,86 +11,19 @@ from fieldobs.schemas import INCOMING_SAMPLES, SAMPLES
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows, duck_rows
 
-BODY = ("sample_datetime, date_only, station_id, tide, strategy, reason, fc_analysis_method, type, "
-        "units, value, flag, sample_depth_type, sample_depth")
-
-NEW_ROWS_SQL = f"""
-WITH w AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY sample_datetime, station_id, type, sample_depth_type ORDER BY record_seq {{dir}}) AS rn
-    FROM incoming_samples) WHERE rn = 1
-)
-SELECT loaded_at, {BODY} FROM w
-WHERE NOT EXISTS (
-  SELECT 1 FROM stored_samples s
-  WHERE s.sample_datetime IS NOT DISTINCT FROM w.sample_datetime
-    AND s.station_id IS NOT DISTINCT FROM w.station_id
-    AND s.type IS NOT DISTINCT FROM w.type
-    AND s.sample_depth_type IS NOT DISTINCT FROM w.sample_depth_type)
-"""
-
-UPDATED_SQL = f"""
-WITH w AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY sample_datetime, station_id, type, sample_depth_type ORDER BY record_seq DESC) AS rn
-    FROM incoming_samples) WHERE rn = 1
-)
-SELECT s.id, s.row_update_date, s.sample_datetime, s.date_only, s.station_id,
-       CASE WHEN w.rn IS NULL THEN s.tide ELSE w.tide END,
-       CASE WHEN w.rn IS NULL THEN s.strategy ELSE w.strategy END,
-       CASE WHEN w.rn IS NULL THEN s.reason ELSE w.reason END,
-       CASE WHEN w.rn IS NULL THEN s.fc_analysis_method ELSE w.fc_analysis_method END,
-       s.type,
-       CASE WHEN w.rn IS NULL THEN s.units ELSE w.units END,
-       CASE WHEN w.rn IS NULL THEN s.value ELSE w.value END,
-       CASE WHEN w.rn IS NULL THEN s.flag ELSE w.flag END,
-       s.sample_depth_type, s.sample_depth
-FROM stored_samples s LEFT JOIN w
-  ON s.sample_datetime IS NOT DISTINCT FROM w.sample_datetime
- AND s.station_id IS NOT DISTINCT FROM w.station_id
- AND s.type IS NOT DISTINCT FROM w.type
- AND s.sample_depth_type IS NOT DISTINCT FROM w.sample_depth_type
-"""
-
-STORED_SQL = "SELECT * FROM stored_samples"
-
-
-def split_new(rows, max_stored):
-    old = [r for r in rows if r[0] <= max_stored]
-    new = [r for r in rows if r[0] > max_stored]
-    return old, new
-
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_insert_ignore(spark, scale):
+@pytest.mark.parametrize("job, sql", [
+    (loads.insert_ignore_samples_job, loads.INSERT_IGNORE_SAMPLES_SQL),
+    (loads.update_samples_job, loads.UPDATE_SAMPLES_SQL),
+    (loads.upsert_samples_job, loads.UPSERT_SAMPLES_SQL),
+], ids=["insert_ignore", "update", "upsert"])
+def test_load_matches_sql(spark, scale, job, sql):
     data = sf_dir(scale)
-    out = [tuple(r) for r in loads.insert_ignore_samples_job(spark, data).collect()]
-    max_stored = duck_rows(data, "SELECT max(id) FROM stored_samples")[0][0]
-    old, new = split_new(out, max_stored)
-    assert_same_rows(old, duck_rows(data, STORED_SQL))
-    ids = [r[0] for r in new]
+    out = job(spark, data).collect()
+    assert_same_rows(out, duck_rows(data, sql))
+    ids = [r.id for r in out]
     assert len(set(ids)) == len(ids)
-    assert sorted(ids) == list(range(max_stored + 1, max_stored + 1 + len(ids)))
-    assert_same_rows([r[1:] for r in new], duck_rows(data, NEW_ROWS_SQL.format(dir="ASC")))
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_update(spark, scale):
-    data = sf_dir(scale)
-    out = loads.update_samples_job(spark, data).collect()
-    assert_same_rows(out, duck_rows(data, UPDATED_SQL))
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_upsert(spark, scale):
-    data = sf_dir(scale)
-    out = [tuple(r) for r in loads.upsert_samples_job(spark, data).collect()]
-    max_stored = duck_rows(data, "SELECT max(id) FROM stored_samples")[0][0]
-    old, new = split_new(out, max_stored)
-    assert_same_rows(old, duck_rows(data, UPDATED_SQL))
-    assert_same_rows([r[1:] for r in new], duck_rows(data, NEW_ROWS_SQL.format(dir="DESC")))
 
 
 def _batch(spark, rows):
@@ -143,8 +75,9 @@ def test_reloading_adds_nothing(spark):
 def test_export_sql_script_lines(spark):
     data = sf_dir("sf0.001")
     lines = {r.record_seq: r.line for r in exports.export_sql_script_job(spark, data).collect()}
-    new = duck_rows(data, NEW_ROWS_SQL.format(dir="ASC").replace("SELECT loaded_at,", "SELECT record_seq,"))
-    assert len(lines) == len(new)
+    added = duck_rows(data, f"SELECT count(*) FROM ({loads.INSERT_IGNORE_SAMPLES_SQL}) "
+                            "WHERE id > (SELECT max(id) FROM stored_samples)")[0][0]
+    assert len(lines) == added
     for line in lines.values():
         assert line.startswith("INSERT INTO samples (row_update_date,sample_datetime,")
         assert line.endswith(");")
