@@ -25,6 +25,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` redistributed round-robin over at least ``min_partitions`` tasks (default: the
+    cluster's core count) when its scan yields fewer, so that heavy per-row work such as JSON
+    parsing runs in parallel. A frame already split that finely is returned unchanged, so large
+    inputs are never shuffled by this."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def scan_table(spark: SparkSession, name_or_query: str, data_dir: str | None = None) -> DataFrame:
     """A stored table by name from ``data_dir``, or the result of a SQL query over registered views."""
     if data_dir is not None and name_or_query.isidentifier():
