@@ -28,6 +28,7 @@ from fieldobs.schemas import NC_CLEAN
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import read_csv_lines, write_ordered_csv, write_table
 from fieldobs.sources.tables import read_table
+from fieldobs.sources.workbooks import scan_workbooks
 
 ROUTINE_PREFIX = "routine_extract_"
 CONDITIONAL_PREFIX = "COND_"
@@ -195,6 +196,19 @@ def merge_programs(routine: DataFrame, conditional: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("sample_date")))
 
 
+def merge_workbook_folder(spark: SparkSession, folder: str, out_path: str | None = None,
+                          floor: dt.date = DEFAULT_FLOOR) -> DataFrame:
+    """Clean and merge both programmes straight from a folder of ``.xlsx`` workbooks: the
+    workbooks are unpacked once into the cell table (kept for the two programmes), cleaned, stacked
+    by date and written as one CSV; returns the rows read back."""
+    cells = scan_workbooks(spark, folder).persist()
+    merged = merge_programs(clean_routine(cells), clean_conditional(cells, floor))
+    path = write_ordered_csv(merged, out_path or new_output_path(spark, "nc-merged-csv"),
+                             ["sample_date"])
+    cells.unpersist()
+    return read_csv_lines(spark, path, merged.schema)
+
+
 # Jobs over a data folder.
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
