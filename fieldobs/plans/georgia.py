@@ -20,7 +20,7 @@ from fieldobs.functions.numbers import (is_decimal_text, parse_decimal, round_ha
                                        round_half_even)
 from fieldobs.functions.projection import project_points
 from fieldobs.operators import dimensions, merge, spatial
-from fieldobs.operators.ids import stored_max_id
+from fieldobs.operators.lookups import ensure_lookup_values
 from fieldobs.operators.reshape import GA_MEASURES, unpivot_measures
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import write_table
@@ -128,12 +128,9 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
                 f"{out_dir}/stations")
     next_stations = spark.read.parquet(f"{out_dir}/stations")
 
-    strategy = seed_lookups(spark)["lkp_sample_strategy"]
-    missing = spark.createDataFrame([DEFAULT_STRATEGY], "name string, description string").join(
-        strategy, "name", "left_anti")
-    write_table(strategy.unionByName(missing.select(
-        (F.lit(stored_max_id(strategy)) + 1).cast("int").alias("id"), "name", "description")),
-        f"{out_dir}/lkp_sample_strategy")
+    default = spark.createDataFrame([DEFAULT_STRATEGY], "name string, description string")
+    write_table(ensure_lookup_values(seed_lookups(spark)["lkp_sample_strategy"], default),
+                f"{out_dir}/lkp_sample_strategy")
 
     measures = unpivot_measures(placed, ROW_ORDER + ["sample_datetime", "station_name",
                                                      "area_name", "area_id", "TideCode"],

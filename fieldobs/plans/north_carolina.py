@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fieldobs.functions.datetimes import serial_to_date
 from fieldobs.functions.numbers import parse_decimal, parse_whole
 from fieldobs.functions.text import area_code_from_file, dataset_name, snake_case
+from fieldobs.operators.columns import drop_missing, is_present, union_sources
 from fieldobs.operators.dimensions import non_empty
 from fieldobs.schemas import NC_CLEAN
 from fieldobs.session import new_output_path
@@ -147,7 +148,7 @@ def unpivot_date_columns(cells: DataFrame) -> DataFrame:
 def cast_and_drop_missing(long_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with a numeric ``fib_conc``, zero kept; rejected rows with their text)."""
     parsed = long_rows.withColumn("fib_conc", parse_decimal("value"))
-    kept = parsed.filter(F.col("fib_conc").isNotNull() & ~F.isnan("fib_conc"))
+    kept = drop_missing(parsed, "fib_conc")
     rejected = parsed.filter(F.col("fib_conc").isNull() & non_empty(F.trim(F.col("value"))))
     return kept, rejected.select(*CELL_KEY, "value")
 
@@ -165,7 +166,7 @@ def conditional_rows(cells: DataFrame, floor: dt.date = DEFAULT_FLOOR) -> DataFr
 
 
 def has_fc() -> Column:
-    return F.col("fib_conc").isNotNull() & ~F.isnan("fib_conc")
+    return is_present("fib_conc")
 
 
 def clean_routine(cells: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ MERGED_RENAMES = {"date": "sample_date", "fib_conc": "fc"}
 
 def merge_programs(routine: DataFrame, conditional: DataFrame) -> DataFrame:
     """Bag union by column name, ordered by date (NULLs last), renamed for upload."""
-    stacked = routine.select(*CLEAN_COLUMNS).unionByName(conditional.select(*CLEAN_COLUMNS))
+    stacked = union_sources(routine.select(*CLEAN_COLUMNS), conditional.select(*CLEAN_COLUMNS))
     return (stacked.withColumnsRenamed(MERGED_RENAMES)
             .orderBy(F.asc_nulls_last("sample_date")))
 

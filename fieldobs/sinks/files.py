@@ -143,6 +143,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def conform(df: DataFrame, schema: T.StructType, loaded_at=None) -> DataFrame:
+    """Rows in a table's declared column order and types: columns the frame lacks are NULL,
+    extra columns are dropped, and ``row_update_date`` (when the table has it) is ``loaded_at``."""
+    present = set(df.columns)
+    out = []
+    for f in schema.fields:
+        if f.name == "row_update_date" and loaded_at is not None:
+            value = F.lit(loaded_at)
+        else:
+            value = F.col(f.name) if f.name in present else F.lit(None)
+        out.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
+def append_table(df: DataFrame, path: str, schema: T.StructType, loaded_at=None,
+                 partition_by: list[str] | None = None) -> str:
+    """Append rows to the Parquet table at ``path`` after conforming them to ``schema``."""
+    writer = conform(df, schema, loaded_at).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
 def write_samples_version(df: DataFrame, path: str) -> str:
     """A samples table as Parquet partitioned by sample year, so later loads can find and
     rewrite only the years a batch touches."""

@@ -35,6 +35,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
         return round(float(v), 6)
     return v
