@@ -46,10 +46,22 @@ def batch_winners(batch: DataFrame, keys: list[str] = SAMPLE_KEY, last: bool = F
 
 def new_keys_only(incoming: DataFrame, existing: DataFrame, keys: list[str],
                   existing_keys: list[str] | None = None) -> DataFrame:
-    """Rows of ``incoming`` whose key (NULLs equal) no ``existing`` row holds."""
+    """Rows of ``incoming`` whose key (NULLs equal) no ``existing`` row holds.
+
+    The stored keys are first reduced to those the batch holds, with the store on the left of a
+    semi-join: a batch is usually far smaller than the store, so Spark can broadcast the batch's
+    keys (when their measured size allows) and stream the store without shuffling it. The anti-join
+    then runs against that small set of hits.
+    """
     existing_keys = existing_keys or keys
     ex = existing.select(*[F.col(e).alias("_ex_" + k) for k, e in zip(keys, existing_keys)])
-    return incoming.join(ex, null_safe_match(incoming, ex, keys, "_ex_"), "left_anti")
+    wanted = incoming.select(*[F.col(k).alias("_in_" + k) for k in keys])
+    hit_cond = None
+    for k in keys:
+        term = ex["_ex_" + k].eqNullSafe(wanted["_in_" + k])
+        hit_cond = term if hit_cond is None else hit_cond & term
+    hits = ex.join(wanted, hit_cond, "left_semi")
+    return incoming.join(hits, null_safe_match(incoming, hits, keys, "_ex_"), "left_anti")
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
