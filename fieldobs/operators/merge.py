@@ -64,6 +64,37 @@ def new_keys_only(incoming: DataFrame, existing: DataFrame, keys: list[str],
     return incoming.join(hits, null_safe_match(incoming, hits, keys, "_ex_"), "left_anti")
 
 
+def stored_keys_by_name(samples: DataFrame, stations: DataFrame, batch: DataFrame,
+                        name_cols: list[str], keys: list[str],
+                        where: Column | None = None) -> DataFrame:
+    """Stored sample keys that a batch keyed by station *name* also holds, with the station id
+    replaced by the name columns.
+
+    ``stations`` has ``id`` and ``name_cols`` (for example ``name``, or ``name`` and
+    ``area_id``); ``batch`` has ``name_cols`` and ``keys`` (sample columns such as
+    ``sample_datetime`` and ``type``); ``where`` optionally restricts the stored rows. The batch's
+    keys are turned into station ids first, and the store is narrowed to them with the store on
+    the left of a semi-join, so a batch far smaller than the store is broadcast and the store is
+    streamed once without a shuffle. Only the matching keys are labelled with names.
+    """
+    st = stations.select(F.col("id").alias("_kn_id"), *[F.col(c).alias("_kn_" + c) for c in name_cols])
+    named = batch.select(*name_cols, *keys)
+    on_names = None
+    for c in name_cols:
+        term = named[c].eqNullSafe(st["_kn_" + c])
+        on_names = term if on_names is None else on_names & term
+    wanted = named.join(st, on_names).select(F.col("_kn_id").alias("_w_station_id"),
+                                             *[F.col(k).alias("_w_" + k) for k in keys])
+    rows = samples if where is None else samples.filter(where)
+    stored = rows.select("station_id", *keys)
+    hit_cond = stored["station_id"] == wanted["_w_station_id"]
+    for k in keys:
+        hit_cond = hit_cond & stored[k].eqNullSafe(wanted["_w_" + k])
+    hits = stored.join(wanted, hit_cond, "left_semi")
+    return (hits.join(st, hits["station_id"] == st["_kn_id"])
+            .select(*[F.col("_kn_" + c).alias(c) for c in name_cols], *keys))
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("id"), F.col("loaded_at").alias("row_update_date"),
                        *[c for c in SAMPLE_COLUMNS if c not in ("id", "row_update_date")])

@@ -144,11 +144,10 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
     key = ["sample_datetime", "station_name", "area_id", "type", "sample_depth_type"]
     first = merge.batch_winners(keyed, key, order="_order").drop("_order")
 
-    st = next_stations.filter(F.col("state") == STATE).select(
-        F.col("id").alias("_sid"), F.col("name").alias("_sname"), F.col("area_id").alias("_sarea"))
-    stored_keys = samples.join(st, samples["station_id"] == st["_sid"]).select(
-        "sample_datetime", F.col("_sname").alias("station_name"), F.col("_sarea").alias("area_id"),
-        "type", "sample_depth_type")
+    st = next_stations.filter(F.col("state") == STATE).select("id", "name", "area_id")
+    stored_keys = merge.stored_keys_by_name(
+        samples, st, first.withColumnRenamed("station_name", "name"), ["name", "area_id"],
+        ["sample_datetime", "type", "sample_depth_type"]).withColumnRenamed("name", "station_name")
     added = merge.new_keys_only(first, stored_keys, key)
     write_table(added.select(*SAMPLE_OUTPUT), f"{out_dir}/samples_added")
     located.unpersist()

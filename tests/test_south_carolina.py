@@ -126,3 +126,18 @@ def test_ingest_feed_adds_each_key_once(spark, tmp_path):
     assert len(keys) == len(set(keys))
     assert all(r.fc_analysis_method == 2 and r.flag == "" for r in added)
     assert all(r.value == int(r.value) for r in added if r.type == 1)
+
+
+def test_update_load_takes_last_record_of_every_key(spark, tmp_path):
+    from fieldobs.sources.tables import read_table
+    data = sf_dir("sf0.001")
+    tables = [read_table(spark, data, n) for n in
+              ("feed_sites", "feed_records", "growing_areas", "sampling_stations", "stored_samples")]
+    added = sc.ingest_feed(spark, *tables, update=False, out_dir=str(tmp_path / "insert")).collect()
+    loaded = sc.ingest_feed(spark, *tables, update=True, out_dir=str(tmp_path / "update")).collect()
+
+    def keys(rows):
+        return {(r.sample_datetime, r.station_name, r.type) for r in rows}
+    # Every new key is loaded either way; updating also loads stored keys, each key once.
+    assert keys(added) <= keys(loaded)
+    assert len(keys(loaded)) == len(loaded) >= len(added)
