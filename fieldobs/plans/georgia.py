@@ -24,7 +24,10 @@ from fieldobs.operators.lookups import ensure_lookup_values
 from fieldobs.operators.reshape import GA_MEASURES, unpivot_measures
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import write_table
+from fieldobs.operators.sheets import records_by_header
+from fieldobs.schemas import GA_SHEET_ROWS
 from fieldobs.sources.tables import read_table
+from fieldobs.sources.workbooks import scan_workbooks
 
 STATE = "GA"
 ROW_ORDER = ["file_name", "row_no"]
@@ -154,6 +157,29 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
     return spark.read.parquet(f"{out_dir}/samples_added")
 
 
+# Sheet columns as the GA workbooks head them, in the row-table layout.
+SHEET_FIELDS = [f.name for f in GA_SHEET_ROWS.fields if f.name not in ROW_ORDER]
+
+
+def sheet_rows_from_cells(cells: DataFrame) -> DataFrame:
+    """GA sheet rows from a workbook cell table: the first sheet of each file, fields found by
+    their header text wherever the column sits; ``row_no`` is the sheet row."""
+    records = records_by_header(cells.filter(F.col("sheet") == 1), {f: f for f in SHEET_FIELDS})
+    return records.select(F.col("file").alias("file_name"), F.col("row").cast("int").alias("row_no"),
+                          *SHEET_FIELDS)
+
+
+def ingest_workbook_folder(spark: SparkSession, folder: str, polygons: DataFrame,
+                           areas: DataFrame, stations: DataFrame, samples: DataFrame,
+                           load_time: dt.datetime = dimensions.DEFAULT_LOAD_TIME,
+                           out_dir: str | None = None) -> DataFrame:
+    """:func:`ingest_sheet_rows` straight from a folder of GA ``.xlsx`` workbooks."""
+    rows = sheet_rows_from_cells(scan_workbooks(spark, folder)).persist()
+    added = ingest_sheet_rows(spark, rows, polygons, areas, stations, samples, load_time, out_dir)
+    rows.unpersist()
+    return added
+
+
 # Jobs over a data folder.
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from fieldobs.functions.numbers import parse_decimal, parse_whole
 from fieldobs.functions.text import area_code_from_file, dataset_name, snake_case
 from fieldobs.operators.columns import drop_missing, is_present, union_sources
 from fieldobs.operators.dimensions import non_empty
+from fieldobs.operators.sheets import headers, records_by_header
 from fieldobs.schemas import NC_CLEAN
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import read_csv_lines, write_ordered_csv, write_table
@@ -56,12 +57,6 @@ def files_with_prefix(cells: DataFrame, prefix: str) -> DataFrame:
     return cells.filter(F.col("file").startswith(prefix))
 
 
-def headers(cells: DataFrame) -> DataFrame:
-    """``(file, sheet, col, header)`` from row 1."""
-    return cells.filter(F.col("row") == 1).select("file", "sheet", "col",
-                                                  F.col("value").alias("header"))
-
-
 def parse_file_names(cells: DataFrame) -> DataFrame:
     """Per distinct file: the area code (characters 6-7, upper-cased) and the dataset name."""
     files = cells.select("file").distinct()
@@ -79,17 +74,6 @@ def normalize_headers(cells: DataFrame) -> DataFrame:
                        .otherwise(F.col("_base")).alias("name"))
 
 
-def records_by_header(cells: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """One row per ``(file, sheet, row)`` below the header holding any cell, with the text of the
-    cell under each named header (NULL when absent)."""
-    heads = headers(cells)
-    body = cells.filter(F.col("row") > 1)
-    named = body.join(heads, ["file", "sheet", "col"], "left")
-    return named.groupBy("file", "sheet", "row").agg(
-        *[F.max(F.when(F.col("header") == F.lit(h), F.col("value"))).alias(name)
-          for name, h in fields.items()])
-
-
 def sheet_to_table(cells: DataFrame) -> DataFrame:
     """The first sheet of each routine extract as rows named by its header cells."""
     first = files_with_prefix(unique_cells(cells), ROUTINE_PREFIX).filter(F.col("sheet") == 1)
