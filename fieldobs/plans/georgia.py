@@ -18,7 +18,7 @@ from fieldobs.functions.codes import (CLASS_APPROVED, DEFAULT_STRATEGY, METHOD_3
 from fieldobs.functions.datetimes import combine_us_datetime
 from fieldobs.functions.numbers import (is_decimal_text, parse_decimal, round_half_away,
                                        round_half_even)
-from fieldobs.functions.projection import project_points
+from fieldobs.functions.projection import with_projected_points
 from fieldobs.operators import dimensions, merge, spatial
 from fieldobs.operators.lookups import ensure_lookup_values
 from fieldobs.operators.reshape import GA_MEASURES, unpivot_measures
@@ -44,8 +44,7 @@ def positions(rows: DataFrame) -> DataFrame:
              .select(parse_decimal("Latitude").alias("latitude"),
                      parse_decimal("Longitude").alias("longitude"))
              .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
-    xy = project_points("longitude", "latitude")
-    return pairs.select("latitude", "longitude", xy["x"].alias("x"), xy["y"].alias("y"))
+    return with_projected_points(pairs, "longitude", "latitude")
 
 
 def locate_positions(rows: DataFrame, polygons: DataFrame, cell: float = 2000.0) -> DataFrame:
@@ -202,8 +201,8 @@ def unpivot_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "sampling_stations").filter(
         F.col("lat").isNotNull() & F.col("long").isNotNull())
-    xy = project_points("long", "lat")
-    return stations.select("id", xy["x"].alias("easting"), xy["y"].alias("northing"))
+    return with_projected_points(stations, "long", "lat", "easting", "northing").select(
+        "id", "easting", "northing")
 
 
 def polygon_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
