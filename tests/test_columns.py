@@ -1,4 +1,7 @@
-"""Column steps, appends that conform to a table, code-table additions and outlines from vertex rows."""
+"""Column steps, appends that conform to a table, code-table additions and outlines from vertex rows.
+
+Rows, tables and outlines built here are made up for the tests.
+"""
 
 import datetime as dt
 import math

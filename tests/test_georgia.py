@@ -1,7 +1,8 @@
 """GA steps: projection against published coordinates, point-in-polygon against a brute-force
-check, carry-forward against a sequential fill, and the SQL-stated steps against DuckDB."""
+check, carry-forward against a sequential fill, and the SQL-stated steps against DuckDB.
 
-import datetime as dt
+Outlines and points built inside tests are made up for them.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,5 +1,8 @@
 """Sample-table loads: insert-ignore, update and upsert against DuckDB statements of the same rules,
-plus the properties a load must keep (ids, idempotence)."""
+plus the properties a load must keep (ids, idempotence).
+
+Samples built inside tests are made up for them.
+"""
 
 import datetime as dt
 

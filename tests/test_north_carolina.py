@@ -1,4 +1,7 @@
-"""NC workbook cleaning against a plain-Python reading of the cell table."""
+"""NC workbook cleaning against a plain-Python reading of the cell table.
+
+Cells built inside tests are made up for them.
+"""
 
 import datetime as dt
 import re

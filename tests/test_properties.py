@@ -1,5 +1,8 @@
 """Properties over generated inputs: loading twice equals loading once, unpivoting then pivoting
-restores every numeric measure, and quarantine splits rows without losing any."""
+restores every numeric measure, and quarantine splits rows without losing any.
+
+Inputs are generated for the tests, not real readings.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Sonde exports: sentinel tokens, lenient channel parsing, timestamps and rejected lines."""
+"""Sonde exports: sentinel tokens, lenient channel parsing, timestamps and rejected lines.
+
+Sonde lines built here are made up for the tests, some deliberately corrupted.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""SC feed steps against a plain-Python reading of the landed responses and DuckDB statements."""
+"""SC feed steps against a plain-Python reading of the landed responses and DuckDB statements.
+
+Responses built inside tests are made up for them, some deliberately broken.
+"""
 
 import datetime as dt
 import json
