@@ -20,6 +20,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per task for scans and shuffles: large enough to keep task overhead small, small
+# enough that a partition's rows and sort buffers fit comfortably in an executor core's memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
+
+    The initial shuffle partition count covers the input at ``partition_bytes`` per partition and
+    is at least twice the core count; adaptive execution then coalesces small partitions toward
+    the same advisory size and splits skewed ones, so over-provisioning costs little.
+    """
+    by_size = -(-max(int(input_bytes), 1) // partition_bytes)
+    partitions = max(2 * int(total_cores), by_size)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "fieldobs", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or return) a session with the library's settings; ``conf`` overrides them."""

@@ -82,3 +82,12 @@ def test_visit_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,1)]" in plan
     assert "ReadSchema: struct<sample_datetime:timestamp_ntz,station_id:bigint,type:int," \
            "value:double>" in plan
+
+
+def test_sizing_covers_input_and_cores():
+    from fieldobs.session import sizing_conf
+    small = sizing_conf(10 * 1024 * 1024, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sizing_conf(100 * 1024 ** 4, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
