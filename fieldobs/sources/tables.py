@@ -30,8 +30,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cluster's core count) when its scan yields fewer, so that heavy per-row work such as JSON
     parsing runs in parallel. A frame already split that finely is returned unchanged, so large
     inputs are never shuffled by this."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD interface (Spark Connect): keep the input as is
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
