@@ -94,13 +94,21 @@ SAMPLE_OUTPUT = ["sample_datetime", "station_name", "area_name", "tide", "reason
 def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
                       areas: DataFrame, stations: DataFrame, samples: DataFrame,
                       load_time: dt.datetime = dimensions.DEFAULT_LOAD_TIME,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, carry_forward: bool = False) -> DataFrame:
     """Load GA sheet rows: counties become approved areas, unseen stations are added in the area
     that contains them, the sampling strategy is ensured, and six measures per row are loaded as
     routine 3-tube samples with flag ``'0'``. Keys already stored or seen earlier in the sheet are
-    skipped. Writes next tables and rejects under ``out_dir``; returns the added samples."""
+    skipped. Writes next tables and rejects under ``out_dir``; returns the added samples.
+
+    A row whose position lies in no outline is rejected as ``unlocated``, unless
+    ``carry_forward`` is set: then it takes the area of the last located row of its file, as the
+    agency's own loader did.
+    """
     out_dir = out_dir or new_output_path(spark, "ga-load")
-    located = with_area(rows, polygons).withColumn("sample_datetime", sample_datetime()).persist()
+    located = with_area(rows, polygons)
+    if carry_forward:
+        located = spatial.carry_forward(located, "file_name", "row_no", "area_name").drop("carried")
+    located = located.withColumn("sample_datetime", sample_datetime()).persist()
     marked = located.withColumn("reject_reason", reject_reason(F.col("area_name")))
     write_table(marked.filter(F.col("reject_reason").isNotNull())
                 .select(*ROW_ORDER, "StationID", "reject_reason"), f"{out_dir}/rejects")

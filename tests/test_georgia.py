@@ -122,3 +122,23 @@ def test_ingest_sheet_loads_and_skips_known_keys(spark, tmp_path):
     assert len(keys) == len(set(keys))
     strategy = spark.read.parquet(str(tmp_path / "ga" / "lkp_sample_strategy")).collect()
     assert [r.name for r in strategy] == ["systematic random sampling"]
+
+
+def test_carry_forward_loads_rows_that_would_be_unlocated(spark, tmp_path):
+    from fieldobs.sources.tables import read_table
+    data = sf_dir("sf0.001")
+    args = [read_table(spark, data, t) for t in
+            ("ga_sheet_rows", "area_polygons", "growing_areas", "sampling_stations", "stored_samples")]
+    strict = georgia.ingest_sheet_rows(spark, *args, out_dir=str(tmp_path / "strict")).collect()
+    carried = georgia.ingest_sheet_rows(spark, *args, out_dir=str(tmp_path / "carried"),
+                                        carry_forward=True).collect()
+    rejects = {r.reject_reason for r in
+               spark.read.parquet(str(tmp_path / "carried" / "rejects")).collect()}
+    strict_rejects = [r.reject_reason for r in
+                      spark.read.parquet(str(tmp_path / "strict" / "rejects")).collect()]
+    # Only rows before any located row of their file can stay unlocated with carrying.
+    assert "unlocated" in strict_rejects
+    assert len(carried) > len(strict)
+    assert {(r.sample_datetime, r.station_name, r.type) for r in strict} <= {
+        (r.sample_datetime, r.station_name, r.type) for r in carried}
+    assert rejects <= set(strict_rejects)
