@@ -299,3 +299,26 @@ SELECT ordinal, area_name, len(rings)::INT AS n_rings,
        list_max([p.x for p in flatten(rings)]) AS max_x, list_max([p.y for p in flatten(rings)]) AS max_y
 FROM area_polygons
 """
+
+_NUMBER = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+
+UNPIVOT_MEASURES_SQL = f"""
+SELECT file_name, row_no, m.type, m.units, m.txt::DOUBLE AS value
+FROM ga_sheet_rows,
+     LATERAL (VALUES (1, 1, FecalColiform), (2, 2, Temp), (3, 3, Salinity), (4, 4, Conductivity),
+                     (5, 5, "DO"), (6, NULL, pH)) AS m(type, units, txt)
+WHERE regexp_matches(m.txt, {_NUMBER})
+"""
+
+ROUND_COORDINATES_SQL = f"""
+SELECT 'FL' AS source, file_name, line_no AS row_no,
+       round(latitude::DECIMAL(38,18), 4)::DOUBLE AS lat,
+       round(longitude::DECIMAL(38,18), 4)::DOUBLE AS long
+FROM fl_depth_rows
+WHERE regexp_matches(latitude, {_NUMBER}) AND regexp_matches(longitude, {_NUMBER})
+UNION ALL
+SELECT 'GA', file_name, row_no, round(Latitude::DECIMAL(38,18), 6)::DOUBLE,
+       round(Longitude::DECIMAL(38,18), 6)::DOUBLE
+FROM ga_sheet_rows
+WHERE regexp_matches(Latitude, {_NUMBER}) AND regexp_matches(Longitude, {_NUMBER})
+"""

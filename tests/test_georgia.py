@@ -18,6 +18,8 @@ CASES = [
     (georgia.combine_us_datetime_job, georgia.COMBINE_US_DATETIME_SQL),
     (georgia.decode_tide_ordinal_job, georgia.DECODE_TIDE_ORDINAL_SQL),
     (georgia.polygon_bounds_job, georgia.POLYGON_BOUNDS_SQL),
+    (georgia.unpivot_measures_job, georgia.UNPIVOT_MEASURES_SQL),
+    (georgia.round_coordinates_job, georgia.ROUND_COORDINATES_SQL),
 ]
 
 
