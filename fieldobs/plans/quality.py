@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fieldobs.operators import quality
 from fieldobs.operators.merge import SAMPLE_KEY
+from fieldobs.schemas import SAMPLES
 from fieldobs.sources.tables import read_table
 
 
@@ -98,3 +100,33 @@ UNION ALL SELECT 'stored_samples', 'id', count(*) FILTER (WHERE id IS NULL), 0 F
 UNION ALL SELECT 'stored_samples', 'flag', count(*) FILTER (WHERE flag IS NULL), count(*) FILTER (WHERE length(flag) > 50) FROM stored_samples
 UNION ALL SELECT 'stored_samples', 'sample_depth_type', count(*) FILTER (WHERE sample_depth_type IS NULL), count(*) FILTER (WHERE length(sample_depth_type) > 2) FROM stored_samples
 """
+
+
+def _profile_sql(schema: T.StructType, table: str) -> str:
+    """One SELECT per column of ``schema``: counts, and for numbers and times (epoch seconds) the
+    extremes, quartiles (linear between order statistics) and mean of non-missing values."""
+    parts = []
+    for f in schema.fields:
+        name, dtype = f.name, f.dataType
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            v = f"epoch_us({name}) / 1e6"
+            miss = f"{name} IS NULL"
+        elif isinstance(dtype, T.NumericType):
+            v = f"CASE WHEN isnan({name}::DOUBLE) THEN NULL ELSE {name}::DOUBLE END"
+            miss = f"{name} IS NULL OR isnan({name}::DOUBLE)"
+        else:
+            v, miss = None, f"{name} IS NULL"
+        head = (f"SELECT '{name}' AS column_name, '{dtype.simpleString()}' AS data_type, "
+                f"count(*) AS n, count(*) FILTER (WHERE {miss}) AS n_missing")
+        if v is None:
+            stats = ", ".join(f"NULL::DOUBLE AS {c}" for c in ("min", "q1", "median", "mean", "q3", "max"))
+        else:
+            stats = (f"min({v}) AS min, quantile_cont({v}, 0.25) AS q1, "
+                     f"quantile_cont({v}, 0.5) AS median, avg({v}) AS mean, "
+                     f"quantile_cont({v}, 0.75) AS q3, max({v}) AS max")
+        parts.append(f"{head}, {stats} FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# The exact profile of the stored samples stated in SQL (DuckDB dialect).
+PROFILE_COLUMNS_SQL = _profile_sql(SAMPLES, "stored_samples")

@@ -22,40 +22,12 @@ def test_check_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, data).collect(), duck_rows(data, sql))
 
 
-def _profile_sql(columns):
-    parts = []
-    for name, kind in columns:
-        if kind == "num":
-            v = f"CASE WHEN isnan({name}::DOUBLE) THEN NULL ELSE {name}::DOUBLE END"
-        elif kind == "ts":
-            v = f"epoch_us({name}) / 1e6"
-        else:
-            v = None
-        miss = f"count(*) FILTER (WHERE {name} IS NULL" + (
-            f" OR isnan({name}::DOUBLE))" if kind == "num" else ")")
-        if v is None:
-            parts.append(f"SELECT '{name}', count(*), {miss}, NULL, NULL, NULL, NULL, NULL, NULL FROM stored_samples")
-        else:
-            parts.append(
-                f"SELECT '{name}', count(*), {miss}, min({v}), quantile_cont({v}, 0.25), "
-                f"quantile_cont({v}, 0.5), avg({v}), quantile_cont({v}, 0.75), max({v}) FROM stored_samples")
-    return " UNION ALL ".join(parts)
-
-
-PROFILED = [("id", "num"), ("row_update_date", "ts"), ("sample_datetime", "ts"),
-            ("date_only", "str"), ("station_id", "num"), ("tide", "num"), ("strategy", "num"),
-            ("reason", "num"), ("fc_analysis_method", "num"), ("type", "num"), ("units", "num"),
-            ("value", "num"), ("flag", "str"), ("sample_depth_type", "str"),
-            ("sample_depth", "num")]
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_profile_exact(spark, scale):
     data = sf_dir(scale)
     got = quality.profile_columns_job(spark, data).collect()
-    assert [r.data_type for r in sorted(got, key=lambda r: r.column_name) if r.column_name == "value"] == ["double"]
-    actual = [(r.column_name, r.n, r.n_missing, r.min, r.q1, r.median, r.mean, r.q3, r.max) for r in got]
-    assert_same_rows(actual, duck_rows(data, _profile_sql(PROFILED)))
+    assert [r.data_type for r in got if r.column_name == "value"] == ["double"]
+    assert_same_rows(got, duck_rows(data, quality.PROFILE_COLUMNS_SQL))
 
 
 def test_profile_approx_within_rank_error(spark):
