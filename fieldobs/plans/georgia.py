@@ -179,10 +179,11 @@ def sheet_rows_from_cells(cells: DataFrame) -> DataFrame:
 def ingest_workbook_folder(spark: SparkSession, folder: str, polygons: DataFrame,
                            areas: DataFrame, stations: DataFrame, samples: DataFrame,
                            load_time: dt.datetime = dimensions.DEFAULT_LOAD_TIME,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, carry_forward: bool = False) -> DataFrame:
     """:func:`ingest_sheet_rows` straight from a folder of GA ``.xlsx`` workbooks."""
     rows = sheet_rows_from_cells(scan_workbooks(spark, folder)).persist()
-    added = ingest_sheet_rows(spark, rows, polygons, areas, stations, samples, load_time, out_dir)
+    added = ingest_sheet_rows(spark, rows, polygons, areas, stations, samples, load_time, out_dir,
+                              carry_forward)
     rows.unpersist()
     return added
 
