@@ -91,3 +91,33 @@ def test_sizing_covers_input_and_cores():
     big = sizing_conf(100 * 1024 ** 4, total_cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)
+
+
+def test_key_check_streams_the_store_against_broadcast_batch_keys(spark):
+    from fieldobs.operators import merge
+    from fieldobs.sources.tables import read_table
+    data = sf_dir("sf0.001")
+    stored = read_table(spark, data, "stored_samples")
+    batch = read_table(spark, data, "incoming_samples")
+    with conf(spark, **{"spark.sql.adaptive.enabled": "false"}):
+        plan = _plan(merge.new_keys_only(merge.batch_winners(batch), stored, merge.SAMPLE_KEY))
+    lines = plan.splitlines()
+    assert any("LeftSemi, BuildRight" in line for line in lines), plan
+    store_scans = [i for i, line in enumerate(lines) if "stored_samples" in line and "Scan" in line]
+    assert store_scans
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :|+-"))
+
+    # Walking up from the store's scan, the first join reached is the semi-join, with no
+    # exchange (shuffle or broadcast of the store) on the way.
+    for i in store_scans:
+        level, ancestors = depth(lines[i]), []
+        for line in reversed(lines[:i]):
+            if depth(line) < level:
+                ancestors.append(line)
+                level = depth(line)
+                if "Join" in line:
+                    break
+        assert "LeftSemi" in ancestors[-1], plan
+        assert not any("Exchange" in line for line in ancestors), plan
