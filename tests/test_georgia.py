@@ -62,6 +62,24 @@ def test_point_in_polygon_edges_holes_parts(spark, cell):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("cell", [0.5, 3.0])
+def test_strip_join_matches_the_outline_test(spark, cell):
+    # The strip join and the per-outline column test must agree, including points on strip
+    # boundaries and on edges that span many strips.
+    polys = spark.createDataFrame([(0, "A", [_square(0, 0, 10, 10), _square(4, 4, 6, 6)])], POLYGONS)
+    pts = spark.createDataFrame([(float(x) / 2, float(y) / 2) for x in range(-1, 23) for y in range(-1, 23)],
+                                "x double, y double")
+    located = {(r.x, r.y) for r in spatial.assign_area(pts, polys, cell=cell).collect()}
+    rings = [[p.asDict() for p in ring] for ring in polys.first().rings]
+    expected = {(r.x, r.y) for r in pts.collect() if _inside(r.x, r.y, rings)}
+    assert located == expected and len(located) > 0
+    # The same test as a column expression over the outline, given as a literal.
+    outline = F.array(*[F.array(*[F.struct(F.lit(p["x"]).alias("x"), F.lit(p["y"]).alias("y"))
+                                  for p in ring]) for ring in rings])
+    inside = pts.filter(spatial.contains(outline, F.col("x"), F.col("y"))).collect()
+    assert {(r.x, r.y) for r in inside} == expected
+
+
 def _inside(px, py, rings):
     n = 0
     for ring in rings:
