@@ -152,7 +152,8 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
         "type", "units", "value", F.lit(None).cast("string").alias("sample_depth_type"),
         F.lit(None).cast("double").alias("sample_depth"), F.struct(*ROW_ORDER).alias("_order"))
     key = ["sample_datetime", "station_name", "area_id", "type", "sample_depth_type"]
-    first = merge.batch_winners(keyed, key, order="_order").drop("_order")
+    # The winners are read twice (to narrow the store and to keep new keys): compute them once.
+    first = merge.batch_winners(keyed, key, order="_order").drop("_order").persist()
 
     st = next_stations.filter(F.col("state") == STATE).select("id", "name", "area_id")
     stored_keys = merge.stored_keys_by_name(
@@ -160,6 +161,7 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
         ["sample_datetime", "type", "sample_depth_type"]).withColumnRenamed("name", "station_name")
     added = merge.new_keys_only(first, stored_keys, key)
     write_table(added.select(*SAMPLE_OUTPUT), f"{out_dir}/samples_added")
+    first.unpersist()
     located.unpersist()
     return spark.read.parquet(f"{out_dir}/samples_added")
 
