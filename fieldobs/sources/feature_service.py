@@ -56,10 +56,19 @@ def _feature_count(body: str | None) -> tuple[int | None, bool, str | None]:
 
 
 def fetch_key(transport, key: str, attempts: int = DEFAULT_ATTEMPTS, page_size: int = PAGE_SIZE,
-              max_pages: int = 100_000, clock: Callable[[], dt.datetime] = dt.datetime.now
+              max_pages: int | None = None, clock: Callable[[], dt.datetime] = dt.datetime.now
               ) -> Iterator[tuple]:
-    """Rows of :data:`LANDED_PAGES` for one key, fetching pages in order."""
-    for page in range(max_pages):
+    """Rows of :data:`LANDED_PAGES` for one key, fetching pages in order until a short page.
+
+    Paging has no limit by default. With ``max_pages`` set, a key whose pages do not end within
+    that many gets an error row for the first page not fetched, so nothing is left out silently.
+    """
+    page = -1
+    while True:
+        page += 1
+        if max_pages is not None and page >= max_pages:
+            yield key, page, clock().replace(tzinfo=None), None, None, "page limit reached", 0
+            return
         status, body, problem, tries = None, None, None, 0
         for tries in range(1, attempts + 1):
             try:
@@ -84,13 +93,27 @@ def fetch_key(transport, key: str, attempts: int = DEFAULT_ATTEMPTS, page_size:
             return
 
 
+# Landed rows are handed to Spark in chunks of at most this many pages, so a task never holds
+# more than a bounded number of response bodies however many keys or pages it fetches.
+CHUNK_PAGES = 200
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=LANDED_PAGES.fieldNames())
+    out["page"] = out["page"].astype("int32")
+    out["status"] = out["status"].astype("Int32")
+    out["attempts"] = out["attempts"].astype("int32")
+    return out
+
+
 def fetch_pages(keys: DataFrame, transport_factory: Callable[[], object], key_col: str = "key",
                 attempts: int = DEFAULT_ATTEMPTS, page_size: int = PAGE_SIZE,
-                parallel_requests: int | None = None) -> DataFrame:
+                parallel_requests: int | None = None, max_pages: int | None = None) -> DataFrame:
     """Fetch every page of every distinct non-NULL key in ``keys[key_col]``.
 
     ``parallel_requests`` bounds how many keys are fetched at once (the number of tasks), to
-    respect the service's limits; by default it is the shuffle partition count.
+    respect the service's limits; by default it is the shuffle partition count. ``max_pages``
+    (none by default) turns a key with more pages into an error row at the limit.
     """
     spark = keys.sparkSession
     n = parallel_requests or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -99,14 +122,15 @@ def fetch_pages(keys: DataFrame, transport_factory: Callable[[], object], key_co
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        rows: list[tuple] = []
         for batch in batches:
-            rows = [row for key in batch["key"]
-                    for row in fetch_key(transport, key, attempts, page_size)]
-            if rows:
-                out = pd.DataFrame(rows, columns=LANDED_PAGES.fieldNames())
-                out["page"] = out["page"].astype("int32")
-                out["status"] = out["status"].astype("Int32")
-                out["attempts"] = out["attempts"].astype("int32")
-                yield out
+            for key in batch["key"]:
+                for row in fetch_key(transport, key, attempts, page_size, max_pages):
+                    rows.append(row)
+                    if len(rows) >= CHUNK_PAGES:
+                        yield _frame(rows)
+                        rows = []
+        if rows:
+            yield _frame(rows)
 
     return distinct.mapInPandas(fetch_partition, LANDED_PAGES)

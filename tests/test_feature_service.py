@@ -68,3 +68,14 @@ def test_landed_pages_feed_the_feature_scan(spark):
     features = south_carolina.scan_feature_json(landed)
     assert sorted(r.id for r in features.select("id").collect()) == ["0", "1"]
     assert features.filter(F.col("request_key") != "s1").count() == 0
+
+
+def test_page_limit_gives_an_error_row_not_a_silent_stop(spark):
+    script = {("long", p): [(200, _body(2, more=True))] for p in range(5)}
+    keys = spark.createDataFrame([("long",)], "key string")
+    capped = feature_service.fetch_pages(keys, _factory(script), page_size=2, max_pages=3).collect()
+    assert [(r.page, r.error) for r in sorted(capped, key=lambda r: r.page)] == [
+        (0, None), (1, None), (2, None), (3, "page limit reached")]
+    # Without a limit every page is fetched until the service has no more.
+    whole = feature_service.fetch_pages(keys, _factory(script), page_size=2).collect()
+    assert sorted(r.page for r in whole) == [0, 1, 2, 3, 4]
