@@ -98,8 +98,11 @@ def write_kml_documents(placemarks: DataFrame, path: str, rows_per_document: int
     """
     n = placemarks.count()
     shards = max(1, math.ceil(n / rows_per_document))
+    # The row's position salts the hash, so repeated identical placemarks spread over the
+    # shards instead of filling one document.
     marks = placemarks.select(
-        F.pmod(F.xxhash64("placemark"), F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(F.xxhash64("placemark", F.monotonically_increasing_id()), F.lit(shards))
+        .cast("int").alias("shard"),
         F.lit(1).alias("_seq"), F.col("placemark").alias("value"))
     spark = placemarks.sparkSession
     ends = spark.range(shards).select(F.col("id").cast("int").alias("shard"))

@@ -118,3 +118,21 @@ def test_export_kml_well_formed(spark, tmp_path):
     expected = sorted((r.station_name or "", r.sample_datetime.strftime("%Y-%m-%dT%H:%M:%S-05:00"),
                        f"{r.long!r},{r.lat!r},0") for r in rows)
     assert sorted(names) == expected
+
+
+def test_kml_copies_spread_over_shards(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from fieldobs.sinks.files import write_kml_documents
+    # One made-up placemark repeated many times: copies must not fill a single document.
+    marks = spark.range(3000).select(
+        F.lit("<Placemark><name>S1</name></Placemark>").alias("placemark"))
+    shards = write_kml_documents(marks, str(tmp_path / "kml"), rows_per_document=500)
+    assert shards == 6
+    sizes = []
+    for folder in glob.glob(str(tmp_path / "kml" / "shard=*")):
+        text = "".join(open(p).read() for p in sorted(glob.glob(folder + "/part-*")))
+        sizes.append(text.count("<Placemark>"))
+    assert sum(sizes) == 3000 and max(sizes) < 1000
