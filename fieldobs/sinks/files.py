@@ -38,13 +38,17 @@ def write_ordered_csv(df: DataFrame, path: str, order: list[Column | str] | None
     columns = columns or df.columns
     header = ",".join(_quote_header(c) for c in columns)
     order = [F.col(o) if isinstance(o, str) else o for o in (order or [])]
+    # The row position breaks ties last: rows sharing an order value (one date may hold a large
+    # share of all rows) are then spread over several sorted ranges instead of one task.
     body = df.select(F.lit(1).alias("_part_rank"), *[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                     F.monotonically_increasing_id().alias("_tb"),
                      csv_lines(df, columns).alias("value"))
-    head = df.sparkSession.createDataFrame([(0, header)], "_part_rank int, value string")
+    head = df.sparkSession.createDataFrame([(0, 0, header)], "_part_rank int, _tb long, value string")
     for i in range(len(order)):
         head = head.withColumn(f"_o{i}", F.lit(None).cast(body.schema[f"_o{i}"].dataType))
     lines = body.unionByName(head)
-    sort_cols = [F.asc("_part_rank")] + [F.asc_nulls_last(f"_o{i}") for i in range(len(order))]
+    sort_cols = ([F.asc("_part_rank")] + [F.asc_nulls_last(f"_o{i}") for i in range(len(order))]
+                 + [F.asc("_tb")])
     lines.orderBy(*sort_cols).select("value").write.mode("errorifexists").text(path)
     return path
 

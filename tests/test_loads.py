@@ -136,3 +136,25 @@ def test_kml_copies_spread_over_shards(spark, tmp_path):
         text = "".join(open(p).read() for p in sorted(glob.glob(folder + "/part-*")))
         sizes.append(text.count("<Placemark>"))
     assert sum(sizes) == 3000 and max(sizes) < 1000
+
+
+def test_ordered_csv_spreads_a_repeated_key(spark, tmp_path):
+    import glob
+
+    from fieldobs.sinks.files import write_ordered_csv
+    # Made-up rows: one date holds most of them.
+    df = spark.range(4000).selectExpr("CASE WHEN id % 10 = 0 THEN id ELSE 5 END AS day", "id")
+    # Small data would be merged into one task by adaptive execution; keep the sorted ranges.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = write_ordered_csv(df, str(tmp_path / "csv"), ["day"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(path + "/part-*"))
+    lines = [line for p in parts for line in open(p).read().splitlines()]
+    assert lines[0] == "day,id" and len(lines) == 4001
+    days = [int(line.split(",")[0]) for line in lines[1:]]
+    assert days == sorted(days)
+    # The repeated day is written by more than one task.
+    with_day = [p for p in parts if any(line.startswith("5,") for line in open(p))]
+    assert len(with_day) > 1
