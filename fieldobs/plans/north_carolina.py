@@ -26,6 +26,7 @@ from fieldobs.functions.text import area_code_from_file, dataset_name, snake_cas
 from fieldobs.operators.columns import drop_missing, is_present, union_sources
 from fieldobs.operators.dimensions import non_empty
 from fieldobs.operators.sheets import headers, records_by_header
+from fieldobs.operators.wide import sort_rows
 from fieldobs.schemas import NC_CLEAN
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import read_csv_lines, write_ordered_csv, write_table
@@ -154,7 +155,7 @@ def has_fc() -> Column:
 
 
 def clean_routine(cells: DataFrame) -> DataFrame:
-    return routine_rows(cells).filter(has_fc()).orderBy(F.asc_nulls_last("date"))
+    return sort_rows(routine_rows(cells).filter(has_fc()), "date")
 
 
 def clean_conditional(cells: DataFrame, floor: dt.date = DEFAULT_FLOOR) -> DataFrame:
@@ -177,8 +178,7 @@ MERGED_RENAMES = {"date": "sample_date", "fib_conc": "fc"}
 def merge_programs(routine: DataFrame, conditional: DataFrame) -> DataFrame:
     """Bag union by column name, ordered by date (NULLs last), renamed for upload."""
     stacked = union_sources(routine.select(*CLEAN_COLUMNS), conditional.select(*CLEAN_COLUMNS))
-    return (stacked.withColumnsRenamed(MERGED_RENAMES)
-            .orderBy(F.asc_nulls_last("sample_date")))
+    return sort_rows(stacked.withColumnsRenamed(MERGED_RENAMES), "sample_date")
 
 
 def merge_workbook_folder(spark: SparkSession, folder: str, out_path: str | None = None,
