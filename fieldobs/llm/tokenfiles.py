@@ -34,35 +34,34 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simple-8b words of ``ids`` (below 2**60), and the number of words in each block."""
     n = len(ids)
     blocks = -(-n // BLOCK)
-    padded = np.zeros(blocks * BLOCK, dtype=np.uint64)
-    padded[:n] = ids
-    grid = padded.reshape(blocks, BLOCK)
-    widths = np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), padded, side="right")
-    # For each position, the first selector whose next ids all fit its width (the block's end fits).
-    choice = np.full((blocks, BLOCK), len(COUNTS) - 1, dtype=np.int64)
+    values = np.zeros((blocks + 1) * BLOCK, dtype=np.uint64)
+    values[:n] = ids
+    # Bits of each id, from its exponent as a floating-point number; 0 has none.
+    widths = np.maximum((values[:blocks * BLOCK].astype(np.float64).view(np.int64) >> 52) - 1022, 0)
+    widths = widths.astype(np.uint8).reshape(blocks, BLOCK)
+    choice = np.full((blocks, BLOCK), len(COUNTS) - 1, dtype=np.uint8)
+    widest, span = widths, 1  # of an id and the next ones, as many as a word of each kind holds
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = widths.reshape(blocks, BLOCK) > WIDTHS[s]
-        ahead = np.where(wide, np.arange(BLOCK), BLOCK + 64)
-        ahead = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1] - np.arange(BLOCK)
-        choice[ahead >= COUNTS[s]] = s
-    at, row = np.zeros(blocks, dtype=np.int64), np.arange(blocks)
-    words, owners = [], []
+        while span < COUNTS[s]:
+            step = min(span, int(COUNTS[s]) - span)
+            widest, span = widest.copy(), span + step
+            np.maximum(widest[:, :-step], widest[:, step:].copy(), out=widest[:, :-step])
+        choice[widest <= WIDTHS[s]] = s
+    at, row, starts = np.zeros(blocks, dtype=np.int64), np.arange(blocks), []
     while len(row):
-        s = choice[row, at]
-        word = s.astype(np.uint64) << np.uint64(60)
-        for i in range(int(COUNTS[s].max())):
-            here = (i < COUNTS[s]) & (at + i < BLOCK)
-            value = grid[row[here], at[here] + i]
-            word[here] |= value << (WIDTHS[s[here]] * i).astype(np.uint64)
-        words.append(word)
-        owners.append(row)
-        at = at + COUNTS[s]
+        starts.append(row * BLOCK + at)
+        at = at + COUNTS[choice[row, at]]
         row, at = row[at < BLOCK], at[at < BLOCK]
-    if not words:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint8)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(words)[order], np.bincount(owner, minlength=blocks).astype(np.uint8)
+    starts = np.sort(np.concatenate(starts)) if starts else np.zeros(0, dtype=np.int64)
+    kinds, words = choice.reshape(-1)[starts], np.zeros(len(starts), dtype=np.uint64)
+    for s in np.unique(kinds):
+        mine = starts[kinds == s]
+        word = np.full(len(mine), int(s) << 60, dtype=np.uint64)
+        room = BLOCK - mine % BLOCK
+        for i in range(int(COUNTS[s])):
+            word |= np.where(i < room, values[mine + i], np.uint64(0)) << np.uint64(i * WIDTHS[s])
+        words[kinds == s] = word
+    return words, np.bincount(starts // BLOCK, minlength=blocks).astype(np.uint8)
 
 
 def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Pieces, and words in them, that a worker remembers at most, about 200 bytes each.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES, REMEMBERED_WORDS = 500_000, 1_500_000
 #: Longer pieces (text without spaces) are encoded each time instead of being remembered.
 LONGEST_PIECE = 256
 
@@ -43,13 +43,15 @@ def _load(path: str) -> Tokenizer:
 class _Memory(dict):
     """What a worker remembers, with what only the current texts need in ``passing``."""
 
-    passing: dict
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.passing = most, {}
 
     def __missing__(self, key: str):
         return self.passing[key]
 
     def add(self, found: dict) -> None:
-        if len(self) < REMEMBERED_PIECES:
+        if len(self) < self.most:
             self.update(found)
             found = {}
         self.passing = found
@@ -65,7 +67,7 @@ class Encoder:
     def __init__(self, path: str, joined_by_space: bool):
         self._tokenizer = _load(path)
         self._space = " " if joined_by_space else ""
-        self._pieces, self._words = _Memory(), _Memory()
+        self._pieces, self._words = _Memory(REMEMBERED_PIECES), _Memory(REMEMBERED_WORDS)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
