@@ -22,9 +22,8 @@ _GRAM_BASE = 0xD6E8FEB86659FD93
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-#: Lower-case ASCII letters keep hashes of folded words equal; other bytes stay as they are.
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
+#: The same with every other ASCII byte that is no letter or digit.
+_APART = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def slices(batch: pa.RecordBatch, column: str = "text",
@@ -64,15 +63,16 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 
 class Words:
-    """The words (runs of bytes other than ASCII white space) of several texts.
+    """The words of several texts: runs of bytes other than ASCII white space, unchanged. With
+    ``plain``, words are in lower case, and ASCII marks separate them as white space does.
 
     ``start`` and ``end`` are byte positions in ``data``, ``text`` the number of each word's text,
     ``first`` the number of the first word of each text, with the word count at the end.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
-        self.data, self.offsets = utf8(texts)
-        solid = ~_SPACE[self.data]
+    def __init__(self, texts: pa.Array, plain: bool = False):
+        self.data, self.offsets = utf8(pc.utf8_lower(texts) if plain else texts)
+        solid = ~(_APART if plain else _SPACE)[self.data]
         begins = solid.copy()
         begins[1:] &= ~solid[:-1]
         cuts = np.unique(self.offsets[:-1])
@@ -85,7 +85,6 @@ class Words:
         self.start, self.end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, self.offsets)
         self.text = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.first))
-        self._fold = fold_case
 
     def __len__(self) -> int:
         return len(self.start)
@@ -95,9 +94,8 @@ class Words:
         if not len(self):
             return np.zeros(0, dtype=np.uint64)
         bits = max(16, int(len(self.data)).bit_length())
-        data = _FOLD[self.data] if self._fold else self.data
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, bits)[:len(data)],
+        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, bits)[:len(self.data)],
                   out=sums[1:])
         return mixed((sums[self.end] - sums[self.start])
                      * _powers(_BASE_INVERSE, bits)[self.start])
