@@ -23,6 +23,8 @@ THRESHOLD = 0.3
 #: Labelled documents that a model learns from at most, those with the smallest hashes of their ids.
 TRAINING_ROWS = 8_000
 EPOCHS = 4
+#: Training rows that a feature must occur in.
+LEAST_ROWS = 3
 #: FTRL-proximal: learning rate, its smoothing, L1 and L2 strength.
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 1.0
 _TABLE_BITS = 20
@@ -69,12 +71,14 @@ class ToxicityModel:
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> ToxicityModel:
     """FTRL-proximal over rows of distinct feature hashes and their labels of 0 or 1."""
-    hashes, column, counts = np.unique(np.concatenate([*rows, np.zeros(0, np.uint32)]),
-                                       return_inverse=True, return_counts=True)
-    ends = np.cumsum([len(r) for r in rows])
-    # A feature of one row says nothing about others. The last column is the bias.
-    rows = [np.append(c[counts[c] > 1], len(hashes)) for c in np.split(column, ends[:-1])] \
-        if len(rows) else []
+    # A feature of a row or two says nothing about others. Most go by a small table of counts.
+    mask, seen = np.uint32((1 << 24) - 1), np.zeros(1 << 24, dtype=np.uint8)
+    for r in rows:
+        seen[r & mask] = np.minimum(seen[r & mask], 254) + 1
+    rows = [r[seen[r & mask] >= LEAST_ROWS] for r in rows]
+    hashes = np.unique(np.concatenate([*rows, np.zeros(0, np.uint32)]))
+    # The last column is the bias.
+    rows = [np.append(np.searchsorted(hashes, r), len(hashes)) for r in rows]
     z, n = np.zeros(len(hashes) + 1), np.zeros(len(hashes) + 1)
 
     def weights(i) -> np.ndarray:
@@ -118,12 +122,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
                      pa.array([x.tobytes() for x in np.split(found[new], ends)], pa.binary())],
                     names=["doc_id", "toxic", "features"])
 
-    found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
-             .mapInArrow(extract, "doc_id long, toxic int, features binary").toArrow()
-             .sort_by("doc_id"))
-    return fit([np.frombuffer(x, dtype=np.uint32) for x in found["features"].to_pylist()],
-               found["toxic"].to_numpy())
+    learnt = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+              .join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+              .mapInArrow(extract, "doc_id long, toxic int, features binary").toArrow())
+    order = np.argsort(learnt["doc_id"].to_numpy(), kind="stable")
+    rows = [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in learnt["features"]]
+    return fit([rows[i] for i in order], learnt["toxic"].to_numpy()[order])
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
