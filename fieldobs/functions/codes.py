@@ -119,7 +119,7 @@ def decode_tide_stage(code: Column | str) -> Column:
     """SC tide-stage codes (text or number) to tide ids; unknown codes and NULL give NULL."""
     c = F.col(code) if isinstance(code, str) else code
     n = parse_whole(c.cast("string"))
-    return F.try_element_at(_map_literal(SC_TIDE_STAGE_CODES.items()), n.cast("int"))
+    return F.try_element_at(_map_literal(SC_TIDE_STAGE_CODES.items()), n.try_cast("int"))
 
 
 def decode_reason(code: Column | str) -> Column:

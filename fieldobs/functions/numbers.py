@@ -56,13 +56,13 @@ def cast_lenient(c: Column | str, dtype: str) -> Column:
     if dtype in ("string", "str"):
         return c.cast("string")
     if dtype in ("int", "integer", "long", "bigint"):
-        return parse_whole(c).cast(dtype)
+        return parse_whole(c).try_cast(dtype)
     return parse_decimal(c).cast(dtype)
 
 
 def truncate_count(c: Column | str) -> Column:
     """A decimal count cut toward zero to a whole number (55.9 gives 55, -1.5 gives -1)."""
-    return parse_exact_decimal(c, 6).try_cast("long")
+    return F.regexp_extract(_col(c), r"^([+-]?[0-9]+)(\.[0-9]+)?$", 1).try_cast("long")
 
 
 def round_half_away(c: Column | str, places: int) -> Column:

@@ -22,7 +22,10 @@ from fieldobs.schemas import SAMPLES
 
 CSV_OPTIONS = {"nullValue": "", "emptyValue": "\"\"", "timestampNTZFormat": SQL_STYLE,
                "timestampFormat": SQL_STYLE, "dateFormat": "yyyy-MM-dd", "quoteAll": "false",
-               "escape": "\""}
+               "escape": "\"", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+# An empty field is NULL and a quoted empty one is empty text. No field equals this null value.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": "", "multiLine": "true"}
 
 
 def csv_lines(df: DataFrame, columns: list[str] | None = None) -> Column:
@@ -61,11 +64,13 @@ def _quote_header(name: str) -> str:
 
 def read_csv_lines(spark, path: str, schema: T.StructType) -> DataFrame:
     """Parse CSV text written by :func:`write_ordered_csv` back into typed rows."""
-    header = ",".join(_quote_header(f.name) for f in schema.fields)
-    text = spark.read.text(path).filter(F.col("value") != header)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = text.select(F.from_csv("value", ddl, CSV_OPTIONS).alias("r"))
-    return parsed.select("r.*")
+    names = [f.name for f in schema.fields]
+    text = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).options(
+        **CSV_READ_OPTIONS).csv(path)
+    # The header is a row of one part file, the only one that holds the columns' names.
+    row = F.array(*[F.col(f"`{n}`") for n in names])
+    rows = text.where(~row.eqNullSafe(F.array(*[F.lit(n) for n in names])))
+    return rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 KML_HEADER = ('<?xml version="1.0" encoding="UTF-8"?>'
@@ -129,7 +134,10 @@ def sql_literal(c: Column, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.BooleanType):
         text = F.when(c, F.lit("TRUE")).otherwise(F.lit("FALSE"))
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = shortest_decimal(c)
+        # Databases read NaN and the infinities from text only.
+        special = F.isnan(c) | (F.abs(c) == float("inf"))
+        text = F.when(special, F.concat(F.lit("'"), c.cast("string"), F.lit("'"))).otherwise(
+            shortest_decimal(c))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit("NULL"))
