@@ -12,6 +12,7 @@ from fieldobs.operators import merge
 from fieldobs.plans import exports, loads
 from fieldobs.schemas import INCOMING_SAMPLES, SAMPLES
 from tests.conftest import sf_dir
+from tests.wide_rows import exceedances
 from tests.helpers import assert_same_rows, duck_rows
 
 
@@ -89,9 +90,8 @@ def test_export_sql_script_lines(spark):
 
 def test_export_csv_round_trip(spark):
     data = sf_dir("sf0.001")
-    from fieldobs.plans.reports import EXCEEDANCE_REPORT_SQL
     out = exports.export_exceedance_csv_job(spark, data).collect()
-    assert_same_rows(out, duck_rows(data, EXCEEDANCE_REPORT_SQL))
+    assert_same_rows(out, exceedances(data))
 
 
 def test_export_kml_well_formed(spark, tmp_path):
