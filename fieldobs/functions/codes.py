@@ -60,6 +60,8 @@ UNITS = [(1, "cfu/100 mL", "colony forming units / 100 milliliters"), (2, "C", "
 
 # The sampling strategy loaders add when missing (name, description).
 DEFAULT_STRATEGY = ("systematic random sampling", "")
+#: Its id in a code table that had no strategy before.
+DEFAULT_STRATEGY_ID = 1
 
 # SC four-digit tide-stage codes and the tide id each stands for.
 SC_TIDE_STAGE_CODES = {4000: 1, 4300: 2, 4200: 4, 4100: 6, 2000: 7, 2100: 3, 2200: 5, 2300: 8}

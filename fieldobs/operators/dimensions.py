@@ -52,8 +52,10 @@ def ensure_areas(areas: DataFrame, candidates: DataFrame,
 
 
 def area_candidates(names: DataFrame, name_col: str, state: str,
-                    classification_id: int | None = None) -> DataFrame:
-    return (names.select(F.col(name_col).alias("name")).filter(non_empty(F.col("name")))
+                    classification_id: int | None = None, keep_empty: bool = False) -> DataFrame:
+    """An area for each row that names one; an empty name counts only with ``keep_empty``."""
+    named = F.col("name").isNotNull() if keep_empty else non_empty(F.col("name"))
+    return (names.select(F.col(name_col).alias("name")).filter(named)
             .select("name", F.lit(state).alias("state"),
                     F.lit(classification_id).cast("int").alias("classification_id")))
 

@@ -8,10 +8,10 @@ numbered rows are checkpointed to the shared folder first, so a lost executor ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldobs.session import shared_dir, shuffle_partitions
+from fieldobs.session import shared_dir
 
 
 def max_id(df: DataFrame, col: str = "id") -> Column:
@@ -24,29 +24,23 @@ def stored_max_id(df: DataFrame, col: str = "id") -> int:
     return int(df.agg(max_id(df, col).alias("m")).first()["m"])
 
 
-def with_sequence_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id",
-                      partitions: int | None = None) -> DataFrame:
+def with_sequence_ids(df: DataFrame, order: list[str], start: int, id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = ``start + 1, start + 2, ...`` following ``order`` (ascending, NULLs first).
 
     ``order`` must be a total order over the rows (unique), so the numbering is reproducible.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or shuffle_partitions(spark)
+    shared_dir(df.sparkSession)
     keys = [F.asc_nulls_first(c) for c in order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a partition count, adaptive execution makes as many tasks as the rows need.
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_seq_part", F.spark_partition_id())
-              .withColumn("_seq_pos", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
-    # One count per partition: a list bounded by the partition count, not by the data.
-    counts = dict(ranged.groupBy("_seq_part").count().collect())
-    offsets, running = [], 0
-    for part in range(n):
-        offsets.append(running)
-        running += counts.get(part, 0)
-    numbered = ranged.withColumn(
-        "_seq_off", F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
-                                 F.col("_seq_part") + 1))
+              .withColumn("_seq_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("_seq_part").agg(F.count("*").alias("_n"))
+    # One row per partition, bounded by the partition count, not by the data.
+    before = counts.select("_seq_part", (F.sum("_n").over(Window.orderBy("_seq_part"))
+                                         - F.col("_n")).alias("_seq_off"))
     local = F.col("_seq_pos") - F.shiftleft(F.col("_seq_part").cast("long"), 33)
-    return (numbered.withColumn(id_col, F.lit(start) + F.col("_seq_off") + local + F.lit(1))
+    return (ranged.join(F.broadcast(before), "_seq_part")
+            .withColumn(id_col, F.lit(start) + F.col("_seq_off") + local + F.lit(1))
             .drop("_seq_part", "_seq_pos", "_seq_off"))

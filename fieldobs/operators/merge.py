@@ -132,10 +132,3 @@ def upsert_samples(stored: DataFrame, batch: DataFrame, start_id: int | None = N
     start = stored_max_id(stored) if start_id is None else start_id
     return update_samples(stored, batch).unionByName(
         samples_to_insert(stored, batch, last=True, start_id=start))
-
-
-def add_new_rows(stored: DataFrame, new_rows: DataFrame, order: list[str],
-                 start_id: int | None = None) -> DataFrame:
-    """Number ``new_rows`` above the stored ids in ``order`` and return only them."""
-    start = stored_max_id(stored) if start_id is None else start_id
-    return with_sequence_ids(new_rows, order, start)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldobs.functions.codes import (CLASS_APPROVED, DEFAULT_STRATEGY, METHOD_3_TUBE,
+from fieldobs.functions.codes import (CLASS_APPROVED, DEFAULT_STRATEGY, DEFAULT_STRATEGY_ID, METHOD_3_TUBE,
                                       REASON_ROUTINE, TIDE_STAGES, decode_tide_ordinal,
                                       seed_lookups, tide_ordinal_is_bad)
 from fieldobs.functions.datetimes import combine_us_datetime
@@ -22,6 +22,7 @@ from fieldobs.functions.projection import with_projected_points
 from fieldobs.operators import dimensions, merge, spatial
 from fieldobs.operators.lookups import ensure_lookup_values
 from fieldobs.operators.reshape import GA_MEASURES, unpivot_measures
+from fieldobs.plans.loads import write_loaded_samples
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import write_table
 from fieldobs.operators.sheets import records_by_header
@@ -160,10 +161,18 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
         samples, st, first.withColumnRenamed("station_name", "name"), ["name", "area_id"],
         ["sample_datetime", "type", "sample_depth_type"]).withColumnRenamed("name", "station_name")
     added = merge.new_keys_only(first, stored_keys, key)
-    write_table(added.select(*SAMPLE_OUTPUT), f"{out_dir}/samples_added")
+    ids = st.groupBy(F.col("name").alias("_name"), F.col("area_id").alias("_area")).agg(
+        F.min("id").alias("station_id"))
+    write_table(added.join(ids, (F.col("station_name") == F.col("_name"))
+                           & F.col("area_id").eqNullSafe(F.col("_area")), "left")
+                .select("station_id", F.lit(False).alias("date_only"),
+                        F.lit(DEFAULT_STRATEGY_ID).alias("strategy"), *SAMPLE_OUTPUT),
+                f"{out_dir}/samples_added")
     first.unpersist()
     located.unpersist()
-    return spark.read.parquet(f"{out_dir}/samples_added")
+    loaded = spark.read.parquet(f"{out_dir}/samples_added")
+    write_loaded_samples(samples, loaded, load_time, f"{out_dir}/samples")
+    return loaded.select(*SAMPLE_OUTPUT)
 
 
 # Sheet columns as the GA workbooks head them, in the row-table layout.
@@ -230,10 +239,9 @@ def carry_forward_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensure_classified_areas_job(spark: SparkSession, data_dir: str,
                                 load_time: dt.datetime = dimensions.DEFAULT_LOAD_TIME) -> DataFrame:
-    polygons = read_table(spark, data_dir, "area_polygons").filter(F.col("area_name").isNotNull())
-    return dimensions.ensure_areas(
-        read_table(spark, data_dir, "growing_areas"),
-        dimensions.area_candidates(polygons, "area_name", STATE, CLASS_APPROVED), load_time)
+    counties = dimensions.area_candidates(read_table(spark, data_dir, "area_polygons"), "area_name",
+                                          STATE, CLASS_APPROVED, keep_empty=True)
+    return dimensions.ensure_areas(read_table(spark, data_dir, "growing_areas"), counties, load_time)
 
 
 def ingest_geolocated_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,18 @@ without a shuffle. Ids of new rows are numbered above every stored id in ``recor
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldobs.operators import merge, wide
-from fieldobs.operators.ids import stored_max_id
+from fieldobs.operators.ids import stored_max_id, with_sequence_ids
 from fieldobs.operators.lookups import SAMPLE_CODE_TABLES, resolve_lookup_ids, resolve_station_names
-from fieldobs.schemas import INCOMING_SAMPLES
+from fieldobs.schemas import INCOMING_SAMPLES, SAMPLES
 from fieldobs.session import new_output_path
-from fieldobs.sinks.files import read_samples_version, write_ordered_csv, write_samples_version
+from fieldobs.sinks.files import (conform, read_samples_version, write_ordered_csv,
+                                  write_samples_version)
 from fieldobs.sources.tables import read_table
 
 # Calendar years are bounded (at most 9999 distinct values), so the set of years a batch touches
@@ -56,6 +59,23 @@ def next_version(spark: SparkSession, stored: DataFrame, batch: DataFrame, mode:
     return path
 
 
+def write_loaded_samples(stored: DataFrame, loaded: DataFrame, load_time: dt.datetime, path: str,
+                         update: bool = False) -> str:
+    """Write the samples table that follows from a loader's rows to ``path``.
+
+    ``loaded`` has one row per sample key, with ``station_id``; columns of the samples table that it
+    lacks are NULL. Its keys are new and get ids above the stored ones. With ``update`` some may be
+    stored: those rows keep their ids and take the loaded attributes.
+    """
+    new = merge.new_keys_only(loaded, stored, merge.SAMPLE_KEY) if update else loaded
+    numbered = with_sequence_ids(new, merge.SAMPLE_KEY, stored_max_id(stored))
+    if update:
+        batch = loaded.withColumn("record_seq", F.lit(0))
+        stored = merge.update_samples(stored, conform(batch, INCOMING_SAMPLES))
+    return write_samples_version(stored.select(*merge.SAMPLE_COLUMNS).unionByName(
+        conform(numbered, SAMPLES, load_time)), path)
+
+
 def _load(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_samples")
     batch = read_table(spark, data_dir, "incoming_samples")
@@ -84,10 +104,11 @@ def load_then_report_job(spark: SparkSession, data_dir: str, limit: float = 100.
     """Upsert the incoming batch, then report exceedances over the new samples table; the report
     is also written as CSV next to the new version."""
     samples = upsert_samples_job(spark, data_dir)
-    report = wide.exceedance_report(samples, read_table(spark, data_dir, "sampling_stations"),
-                                    read_table(spark, data_dir, "growing_areas"), limit)
-    write_ordered_csv(report, new_output_path(spark, "exceedance-report-csv"), REPORT_ORDER)
-    return report
+    tables = (samples, read_table(spark, data_dir, "sampling_stations"),
+              read_table(spark, data_dir, "growing_areas"))
+    write_ordered_csv(wide.exceedance_report(*tables, limit, ordered=False),
+                      new_output_path(spark, "exceedance-report-csv"), REPORT_ORDER)
+    return wide.exceedance_report(*tables, limit)
 
 
 # Attributes a named batch gives by name; of these, a given name that matches nothing rejects the

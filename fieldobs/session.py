@@ -55,6 +55,15 @@ def build_session(app_name: str = "fieldobs", master: str | None = None,
     return builder.getOrCreate()
 
 
+def split_hot_joins(spark: SparkSession) -> None:
+    """Let adaptive execution split a hot key in each of several joins in a row on that key.
+
+    By default Spark leaves such a key in one task, as splitting it costs the next join a shuffle. Joins
+    without a hot key stay as they are.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
 

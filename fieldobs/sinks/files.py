@@ -74,7 +74,8 @@ def read_csv_lines(spark, path: str, schema: T.StructType) -> DataFrame:
 
 
 KML_HEADER = ('<?xml version="1.0" encoding="UTF-8"?>'
-              '<kml xmlns="http://www.opengis.net/kml/2.2"><Document>')
+              '<kml xmlns="http://www.opengis.net/kml/2.2"><Document>'
+              '<Style id="exceedance"><IconStyle><color>ff0000ff</color></IconStyle></Style>')
 KML_FOOTER = "</Document></kml>"
 
 
@@ -183,10 +184,12 @@ def append_table(df: DataFrame, path: str, schema: T.StructType, loaded_at=None,
 
 
 def write_samples_version(df: DataFrame, path: str) -> str:
-    """A samples table as Parquet partitioned by sample year, so later loads can find and
-    rewrite only the years a batch touches."""
-    return write_table(df.withColumn("sample_year", F.year("sample_datetime")), path,
-                       ["sample_year"])
+    """A samples table as Parquet partitioned by sample year.
+
+    Rows are gathered by year first, and large years spread over several tasks, so the number of files
+    follows from the size of the data and not from the number of tasks."""
+    by_year = df.withColumn("sample_year", F.year("sample_datetime"))
+    return write_table(by_year.hint("rebalance", F.col("sample_year")), path, ["sample_year"])
 
 
 def read_samples_version(spark, path: str) -> DataFrame:

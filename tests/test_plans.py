@@ -1,12 +1,18 @@
 """Plan checks: no Python evaluation and no pairwise joins in the jobs, the strict wide view
-shuffles samples on the visit only once per side, and results do not depend on partition counts."""
+shuffles samples on the visit only once, hot visits are split, and results do not depend on partition counts."""
 
 import contextlib
 
 import pytest
+from pyspark.sql import functions as F
+
 from fieldobs.operators import wide
+from fieldobs.operators.ids import with_sequence_ids
 from fieldobs.plans import (florida, georgia, lookups, north_carolina, quality, reports,
                             south_carolina)
+from fieldobs.schemas import SAMPLES
+from fieldobs.session import new_output_path
+from fieldobs.sinks.files import conform
 from fieldobs.sources.tables import read_store
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows
@@ -29,14 +35,14 @@ PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 @contextlib.contextmanager
 def conf(spark, **values):
-    old = {k: spark.conf.get(k) for k in values}
+    old = {k: spark.conf.get(k, None) for k in values}
     for k, v in values.items():
         spark.conf.set(k, v)
     try:
         yield
     finally:
         for k, v in old.items():
-            spark.conf.set(k, v)
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def _plan(df) -> str:
@@ -52,16 +58,48 @@ def test_no_python_and_no_pairwise_join(spark, job):
     assert not [op for op in PAIRWISE_JOINS if op in plan]
 
 
-def test_strict_view_shuffles_each_side_once_on_the_visit(spark):
+def test_strict_view_shuffles_samples_once_on_the_visit(spark):
     with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
                         "spark.sql.adaptive.enabled": "false"}):
         store = read_store(spark, sf_dir("sf0.001"))
         plan = _plan(wide.samples_wide(store.samples, store.stations, store.areas, strict=True))
-    visit_exchanges = [line for line in plan.splitlines()
-                       if "Exchange hashpartitioning(sample_datetime" in line
-                       or "Exchange hashpartitioning(_v_dt" in line]
-    # One exchange feeds the per-visit aggregate, one brings the anchors to it.
-    assert len(visit_exchanges) == 2, plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # One feeds the per-visit aggregate. The join deals out its rows, one for each visit, and the
+    # anchors by a hash too, so that a hot visit can be split.
+    assert len([x for x in exchanges if "(sample_datetime" in x and "hash(" not in x.split("(", 1)[1]]) == 1, plan
+    assert len([x for x in exchanges if "hash(" in x.split("(", 1)[1]]) == 2, plan
+
+
+@pytest.mark.parametrize("view", [wide.samples_wide_basic, wide.exceedance_report,
+                                  lambda *t: wide.samples_wide(*t, strict=True)],
+                         ids=["basic", "report", "strict"])
+def test_a_hot_visit_is_split(spark, view):
+    n = 60_000
+    hot = F.col("id") % 3 == 0  # a third of the fc rows belongs to one visit
+    station = F.when(hot, 1).otherwise(F.col("id")).cast("long")
+    time = F.lit("2020-05-01 10:00:00").cast("timestamp_ntz")
+    fc = spark.range(0, n, 1, 8).select("id", station.alias("station_id"), F.lit(1).alias("type"),
+                                        (F.rand(1) * 1000 + 101).alias("value"))
+    others = fc.dropDuplicates(["station_id"]).withColumn("type", F.explode(F.array(F.lit(2), F.lit(3))))
+    path = new_output_path(spark, "hot-visit")
+    conform(fc.unionByName(others).withColumn("sample_datetime", time), SAMPLES).write.parquet(path)
+    samples, store = spark.read.parquet(path), read_store(spark, sf_dir("sf0.001"))
+    with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
+                        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+                        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}):
+        out = view(samples, store.stations, store.areas)
+        rows = out.collect()
+        plan = _plan(out)
+    assert len(rows) == n
+    assert "SortMergeJoin(skew=true)" in plan, plan
+
+
+def test_a_few_rows_are_numbered_by_a_few_tasks(spark):
+    with conf(spark, **{"spark.sql.shuffle.partitions": "2000"}):
+        out = with_sequence_ids(spark.range(10).select(F.col("id").alias("n")), ["n"], 5)
+        assert [tuple(r) for r in out.orderBy("n").collect()] == [(i, i + 6) for i in range(10)]
+        assert out.rdd.getNumPartitions() < 10
 
 
 @pytest.mark.parametrize("job", [reports.samples_wide_strict_job, reports.samples_wide_job,
