@@ -71,7 +71,7 @@ SC_CLASS_CODES = {"A": 1, "P": 4, "R": 3}
 
 TYPE_FC, TYPE_WATER_TEMP, TYPE_SALINITY, TYPE_CONDUCTIVITY, TYPE_DO, TYPE_PH = 1, 2, 3, 4, 5, 6
 TYPE_WIND, TYPE_AIR_TEMP = 7, 8
-REASON_EMERGENCY, REASON_ROUTINE = 1, 3
+REASON_EMERGENCY, REASON_CONDITIONAL, REASON_ROUTINE = 1, 2, 3
 METHOD_5_TUBE, METHOD_3_TUBE = 2, 3
 CLASS_APPROVED = 1
 

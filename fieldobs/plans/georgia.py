@@ -95,11 +95,13 @@ SAMPLE_OUTPUT = ["sample_datetime", "station_name", "area_name", "tide", "reason
 def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
                       areas: DataFrame, stations: DataFrame, samples: DataFrame,
                       load_time: dt.datetime = dimensions.DEFAULT_LOAD_TIME,
-                      out_dir: str | None = None, carry_forward: bool = False) -> DataFrame:
+                      out_dir: str | None = None, carry_forward: bool = False,
+                      strategy_id: int = DEFAULT_STRATEGY_ID, store: bool = True) -> DataFrame:
     """Load GA sheet rows: counties become approved areas, unseen stations are added in the area
     that contains them, the sampling strategy is ensured, and six measures per row are loaded as
     routine 3-tube samples with flag ``'0'``. Keys already stored or seen earlier in the sheet are
-    skipped. Writes next tables and rejects under ``out_dir``; returns the added samples.
+    skipped. Writes next tables and rejects under ``out_dir``; returns the added samples. Without
+    ``store``, the next samples table is left to the caller.
 
     A row whose position lies in no outline is rejected as ``unlocated``, unless
     ``carry_forward`` is set: then it takes the area of the last located row of its file, as the
@@ -166,12 +168,13 @@ def ingest_sheet_rows(spark: SparkSession, rows: DataFrame, polygons: DataFrame,
     write_table(added.join(ids, (F.col("station_name") == F.col("_name"))
                            & F.col("area_id").eqNullSafe(F.col("_area")), "left")
                 .select("station_id", F.lit(False).alias("date_only"),
-                        F.lit(DEFAULT_STRATEGY_ID).alias("strategy"), *SAMPLE_OUTPUT),
+                        F.lit(strategy_id).alias("strategy"), *SAMPLE_OUTPUT),
                 f"{out_dir}/samples_added")
     first.unpersist()
     located.unpersist()
     loaded = spark.read.parquet(f"{out_dir}/samples_added")
-    write_loaded_samples(samples, loaded, load_time, f"{out_dir}/samples")
+    if store:
+        write_loaded_samples(samples, loaded, load_time, f"{out_dir}/samples")
     return loaded.select(*SAMPLE_OUTPUT)
 
 
@@ -229,6 +232,11 @@ def polygon_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.polygon_bounds(read_table(spark, data_dir, "area_polygons"))
 
 
+def polygons_from_vertices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area outlines from the vertex rows of a GIS export."""
+    return spatial.polygons_from_vertices(read_table(spark, data_dir, "area_vertices"))
+
+
 def assign_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_positions(_rows(spark, data_dir), read_table(spark, data_dir, "area_polygons"))
 

@@ -68,7 +68,8 @@ def write_loaded_samples(stored: DataFrame, loaded: DataFrame, load_time: dt.dat
     stored: those rows keep their ids and take the loaded attributes.
     """
     new = merge.new_keys_only(loaded, stored, merge.SAMPLE_KEY) if update else loaded
-    numbered = with_sequence_ids(new, merge.SAMPLE_KEY, stored_max_id(stored))
+    key = [c for c in merge.SAMPLE_KEY if c in new.columns]
+    numbered = with_sequence_ids(new, key, stored_max_id(stored))
     if update:
         batch = loaded.withColumn("record_seq", F.lit(0))
         stored = merge.update_samples(stored, conform(batch, INCOMING_SAMPLES))

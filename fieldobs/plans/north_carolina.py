@@ -20,19 +20,25 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldobs.functions.codes import REASON_CONDITIONAL, REASON_ROUTINE
 from fieldobs.functions.datetimes import serial_to_date
 from fieldobs.functions.numbers import parse_decimal, parse_whole
 from fieldobs.functions.text import area_code_from_file, dataset_name, snake_case
+from fieldobs.operators import dimensions, merge
 from fieldobs.operators.columns import drop_missing, is_present, union_sources
 from fieldobs.operators.dimensions import non_empty
 from fieldobs.operators.sheets import headers, records_by_header
 from fieldobs.operators.wide import sort_rows
+from fieldobs.plans.loads import write_loaded_samples
 from fieldobs.schemas import NC_CLEAN
 from fieldobs.session import new_output_path
 from fieldobs.sinks.files import read_csv_lines, write_ordered_csv, write_table
 from fieldobs.sources.tables import read_table
 from fieldobs.sources.workbooks import scan_workbooks
 
+STATE = "NC"
+# Value column, sample type and unit. Temperatures stay in Fahrenheit.
+NC_MEASURES = [("fib_conc", 1, 1), ("salinity", 3, 3), ("temp", 2, 6)]
 ROUTINE_PREFIX = "routine_extract_"
 CONDITIONAL_PREFIX = "COND_"
 # Identifier headers of the conditional sheets; the alias headers in order of preference.
@@ -83,14 +89,16 @@ def sheet_to_table(cells: DataFrame) -> DataFrame:
 
 
 def routine_rows(cells: DataFrame) -> DataFrame:
-    """Routine records in the cleaned layout, before dropping rows without a coliform value."""
+    """Routine records in the cleaned layout and their source rows, before dropping rows without a
+    coliform value."""
     recs = records_by_header(files_with_prefix(unique_cells(cells), ROUTINE_PREFIX), ROUTINE_FIELDS)
     return recs.select(
         F.lit("routine").alias("monitoring_type"), "grow_area",
         F.lit(None).cast("string").alias("alternative_station_name"), "station", "sub_station",
         serial_to_date("samp_date").alias("date"), "tide",
         parse_decimal("salinity").alias("salinity"), parse_decimal("temp").alias("temp"),
-        parse_decimal("fc").alias("fib_conc"), dataset_name("file").alias("file_name"))
+        parse_decimal("fc").alias("fib_conc"), dataset_name("file").alias("file_name"),
+        "file", "sheet", "row")
 
 
 def resolve_column_alias(cells: DataFrame) -> DataFrame:
@@ -155,7 +163,7 @@ def has_fc() -> Column:
 
 
 def clean_routine(cells: DataFrame) -> DataFrame:
-    return sort_rows(routine_rows(cells).filter(has_fc()), "date")
+    return sort_rows(routine_rows(cells).filter(has_fc()).select(*CLEAN_COLUMNS), "date")
 
 
 def clean_conditional(cells: DataFrame, floor: dt.date = DEFAULT_FLOOR) -> DataFrame:
@@ -165,7 +173,8 @@ def clean_conditional(cells: DataFrame, floor: dt.date = DEFAULT_FLOOR) -> DataF
 def audit_missing(cells: DataFrame, floor: dt.date = DEFAULT_FLOOR) -> DataFrame:
     """Cleaned rows of both programmes (before the coliform filter) lacking a station, date or
     coliform value, with the names of what is missing."""
-    rows = routine_rows(cells).unionByName(conditional_rows(cells, floor).select(*CLEAN_COLUMNS))
+    rows = union_sources(routine_rows(cells).select(*CLEAN_COLUMNS),
+                         conditional_rows(cells, floor).select(*CLEAN_COLUMNS))
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in
                                  ("station", "date", "fib_conc")]), lambda x: x.isNotNull())
     return (rows.select("file_name", "station", "date", "fib_conc", missing.alias("missing"))
@@ -194,6 +203,76 @@ def merge_workbook_folder(spark: SparkSession, folder: str, out_path: str | None
     return read_csv_lines(spark, path, merged.schema)
 
 
+LOADED_COLUMNS = ["sample_datetime", "date_only", "station_name", "area_name", "reason", "type", "units",
+                  "value"]
+
+
+def programme_measures(cells: DataFrame, floor: dt.date = DEFAULT_FLOOR) -> DataFrame:
+    """One row for each value of the merged programmes, with its place in ``_order`` and a
+    ``reject_reason`` for rows without a date or station."""
+    routine = routine_rows(cells).filter(has_fc()).withColumn("col", F.lit(0))
+    rows = routine.unionByName(conditional_rows(cells, floor).filter(has_fc()).drop("value"))
+    is_routine = F.col("monitoring_type") == "routine"
+    values = F.array(*[F.struct(F.lit(t).alias("type"), F.lit(u).alias("units"), F.col(c).alias("value"))
+                       for c, t, u in NC_MEASURES])
+    return rows.select(
+        F.col("date").cast("timestamp_ntz").alias("sample_datetime"), F.lit(True).alias("date_only"),
+        F.col("station").alias("station_name"), F.col("grow_area").alias("area_name"),
+        F.when(is_routine, REASON_ROUTINE).otherwise(REASON_CONDITIONAL).alias("reason"),
+        F.struct((~is_routine).alias("programme"), *CELL_KEY).alias("_order"),
+        F.when(F.col("date").isNull(), "no_date").when(F.col("station").isNull(), "no_station")
+        .alias("reject_reason"), F.inline(values)).filter(F.col("value").isNotNull())
+
+
+def load_programmes(spark: SparkSession, cells: DataFrame, areas: DataFrame, stations: DataFrame,
+                    samples: DataFrame, load_time: dt.datetime = dimensions.DEFAULT_LOAD_TIME,
+                    out_dir: str | None = None) -> DataFrame:
+    """Load both programmes' coliform counts, salinities and temperatures; returns the added samples.
+
+    Stations are known by their exact name. A value is skipped when its day, station and type have a
+    stored surface sample or an earlier value. Writes next areas, stations and samples, and the rejected
+    and skipped values with a reason, under ``out_dir``.
+    """
+    out_dir = out_dir or new_output_path(spark, "nc-load")
+    measures = programme_measures(cells).persist()
+    good = measures.filter(F.col("reject_reason").isNull())
+
+    write_table(dimensions.ensure_areas(areas, dimensions.area_candidates(good, "area_name", STATE), load_time),
+                f"{out_dir}/areas")
+    nc_areas = (spark.read.parquet(f"{out_dir}/areas").filter(F.col("state") == STATE)
+                .groupBy(F.col("name").alias("area_name")).agg(F.min("id").alias("area_id")))
+    unseen = good.withColumnRenamed("station_name", "name").join(
+        stations.filter(F.col("state") == STATE).select("name"), "name", "left_anti")
+    firsts = unseen.groupBy("name").agg(F.min_by("area_name", "_order").alias("area_name"))
+    none = F.lit(None)
+    candidates = firsts.join(nc_areas, "area_name", "left").select(
+        "name", F.lit(STATE).alias("state"), "area_id", none.alias("lat"), none.alias("long"),
+        none.alias("active"))
+    write_table(stations.select(*dimensions.STATION_COLUMNS).unionByName(
+        dimensions.new_station_rows(stations, candidates, load_time, ["name"])), f"{out_dir}/stations")
+
+    key = ["sample_datetime", "station_name", "type"]
+    firsts = merge.batch_winners(good, key, order="_order")
+    stored = merge.stored_keys_by_name(
+        samples, stations.filter(F.col("state") == STATE).select("id", "name"),
+        firsts.withColumnRenamed("station_name", "name"), ["name"], ["sample_datetime", "type"],
+        where=F.col("sample_depth_type").isNull()).withColumnRenamed("name", "station_name")
+    ids = (spark.read.parquet(f"{out_dir}/stations").filter(F.col("state") == STATE)
+           .groupBy(F.col("name").alias("station_name")).agg(F.min("id").alias("station_id")))
+    write_table(merge.new_keys_only(firsts, stored, key).join(ids, "station_name"), f"{out_dir}/samples_added")
+    added = spark.read.parquet(f"{out_dir}/samples_added")
+
+    taken = added.select(*key, F.col("_order").alias("_taken"))
+    skipped = good.drop("reject_reason").join(taken, key, "left").filter(
+        F.col("_taken").isNull() | (F.col("_taken") != F.col("_order"))).withColumn(
+        "reject_reason", F.when(F.col("_taken").isNull(), "stored").otherwise("repeated"))
+    write_table(measures.filter(F.col("reject_reason").isNotNull()).unionByName(skipped.drop("_taken"))
+                .select("_order.*", *LOADED_COLUMNS, "reject_reason"), f"{out_dir}/rejects")
+    measures.unpersist()
+    write_loaded_samples(samples, added, load_time, f"{out_dir}/samples")
+    return added.select(*LOADED_COLUMNS)
+
+
 # Jobs over a data folder.
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +334,12 @@ def audit_missing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_missing(_cells(spark, data_dir))
 
 
+def load_programmes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the merged programmes into the samples table; returns the added samples."""
+    return load_programmes(spark, _cells(spark, data_dir), *[read_table(spark, data_dir, t) for t in (
+        "growing_areas", "sampling_stations", "stored_samples")])
+
+
 def merge_programs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both programmes stacked by date and written as one CSV; returns the rows read back."""
     cells = _cells(spark, data_dir)

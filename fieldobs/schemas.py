@@ -43,6 +43,10 @@ POINT = T.StructType([T.StructField("x", _D), T.StructField("y", _D)])
 POLYGONS = _struct(("ordinal", _L), ("area_name", _S),
                    ("rings", T.ArrayType(T.ArrayType(POINT))))
 
+# A GIS export of outlines, one row for each vertex in no particular order.
+AREA_VERTICES = _struct(("ordinal", _L), ("area_name", _S), ("ring_no", _I), ("vertex_no", _I),
+                        ("x", _D), ("y", _D))
+
 FL_DEPTH_ROWS = _struct(("file_name", _S), ("line_no", _I), ("record_id", _S), ("sample_date", _S),
                         ("sample_time", _S), ("area_name", _S), ("lease_note", _S),
                         ("bottom_depth", _S), ("fecal_coliform", _S), ("surface_salinity", _S),
@@ -82,10 +86,12 @@ TABLE_SCHEMAS = {
     "incoming_samples": INCOMING_SAMPLES,
     "area_class_history": CLASS_HISTORY,
     "area_polygons": POLYGONS,
+    "area_vertices": AREA_VERTICES,
     "fl_depth_rows": FL_DEPTH_ROWS,
     "ga_sheet_rows": GA_SHEET_ROWS,
     "feed_sites": FEED_SITES,
     "feed_records": FEED_RECORDS,
+    "feed_revisions": FEED_RECORDS,
     "nc_cells": NC_CELLS,
 }
 
