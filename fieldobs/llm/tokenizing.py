@@ -80,13 +80,16 @@ class Encoder:
         return (self._space + word[1], *(x for x in word.groups()[1:] if x))
 
     def _learn(self, pieces: Iterable[str]) -> None:
-        new = {p: self._parts(p) for p in set(pieces).difference(self._pieces)}
+        space = self._space
+        new = {p: (space + p,) if p.isalpha() else self._parts(p)
+               for p in set(pieces).difference(self._pieces)}
         unknown = list({w for parts in new.values() for w in parts}.difference(self._words))
         self._words.add(dict(zip(unknown, self._ids(unknown))))
         words = self._words
         # White space after the space belongs to a run that must not be cut: None sends such a
         # text to _whole().
-        self._pieces.add({p: None if self._space and (not p or p[0].isspace()) else
+        self._pieces.add({p: words[parts[0]] if p.isalpha() else
+                          None if space and (not p or p[0].isspace()) else
                           b"".join([words[w] for w in parts]) for p, parts in new.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
