@@ -41,7 +41,8 @@ def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     shared = (lines.groupBy("line").agg(F.min(site).alias("a"), F.max(site).alias("b"))
               .where("a != b" if min_sites > 1 else "true").select("line"))
     path = new_output_path(spark, "line-sites")
-    lines.join(shared, "line", "left_semi").distinct().write.parquet(path)
+    # Before the join, a line has one row for each site, however many documents repeat it.
+    lines.distinct().join(shared, "line", "left_semi").write.parquet(path)
     sites = spark.read.parquet(path)
     spread = sites.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("n"))
