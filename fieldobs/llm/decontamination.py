@@ -1,8 +1,9 @@
 """Documents that contain passages of a benchmark, copied or edited.
 
-Runs of four words that a benchmark item shares with a document are seeds. Of each item's runs, only
-the rarer half in the corpus counts, so common phrases cost nothing. Where a seed matches, the item is
-aligned with that part of the document by Smith-Waterman, which bears changed, missing and added words.
+Runs of four words that a benchmark item shares with a document are seeds. Around each seed, the item is
+aligned with the document by Smith-Waterman, which bears changed, missing and added words. Common phrases
+are seeds too, as they may be all that an edited copy has kept; passages with too few of the item's words
+to reach the score aren't aligned.
 
 Items are few beside documents. They are sent to all tasks in blocks of a fixed size, one pass each.
 """
@@ -63,15 +64,6 @@ class Items:
         first = np.cumsum(n) - n
         return np.repeat(at, n), np.arange(n.sum()) + np.repeat(low - first, n)
 
-    def rare(self, frequency: np.ndarray) -> Items:
-        """Only the seeds that are in no more documents than the middle one of their item's."""
-        middle = np.full(len(self.item_ids), np.inf)
-        for i in np.unique(self.seed_item):
-            middle[i] = np.median(frequency[self.seed_item == i])
-        kept = frequency <= middle[self.seed_item]
-        return Items(self.item_ids, self.words, self.seeds[kept], self.seed_item[kept],
-                     self.seed_at[kept])
-
 
 def alignment_scores(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Best local alignment of an item with each row of ``passages``, 1 if it occurs unchanged."""
@@ -97,10 +89,12 @@ def matches(texts: pa.Array, items: Items, min_score: float = MIN_SCORE) -> list
         item, text, found = items.seed_item[seed], words.text[at], {}
         # Where the item would begin; seeds of one passage agree on it but for added or missing words.
         begin = at - items.seed_at[seed]
-        for i in np.unique(item):
+        order = np.argsort(item, kind="stable")
+        for hits in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(order) else ():
+            i = item[hits[0]]
             size = len(items.words[i])
             pad = 4 + size // 4
-            places = np.unique(np.stack([text[item == i], begin[item == i] // pad * pad]), axis=1)
+            places = np.unique(np.stack([text[hits], begin[hits] // pad * pad]), axis=1)
             spread = np.arange(-pad, size + 2 * pad)
             for some in range(0, places.shape[1], 4096):
                 owner, start = places[:, some:some + 4096]
@@ -108,7 +102,10 @@ def matches(texts: pa.Array, items: Items, min_score: float = MIN_SCORE) -> list
                 inside = (where >= words.first[owner][:, None]) & (where < words.first[owner + 1][:, None])
                 # Words of other texts match nothing: no item has the hash 0.
                 passages = np.where(inside, hashes[np.clip(where, 0, len(hashes) - 1)], np.uint64(0))
-                for t, s, score in zip(owner, start, alignment_scores(items.words[i], passages)):
+                # Each matched word of the passage adds at most one word's share to the score.
+                enough = np.isin(passages, items.words[i]).sum(axis=1) >= min_score * size
+                for t, s, score in zip(owner[enough], start[enough],
+                                       alignment_scores(items.words[i], passages[enough])):
                     if score >= min_score and score > found.get((t, i), (0,))[0]:
                         found[t, i] = float(score), int(max(s - words.first[t], 0))
         rows: list[list[dict]] = [[] for _ in range(len(part))]
@@ -132,38 +129,16 @@ def blocks(benchmark: DataFrame, chars: int = BLOCK_CHARS) -> Iterator[Items]:
         yield Items.of(ids, texts)
 
 
-def with_rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Count in how many documents each seed occurs, and keep the rarer ones of each item."""
+def _contained(docs: DataFrame, items: Items) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.seeds), dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                words = Words(part.column("text"), plain=True)
-                at, seed = shared.value.hits(words, words.hashes())
-                pairs = np.unique(np.stack([words.text[at], seed]), axis=1)
-                total += np.bincount(pairs[1], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.record_batch({"seed": pa.array(at, pa.int64()), "n": pa.array(total[at], pa.int64())})
-
-    found = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(
-        F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(len(items.seeds), dtype=np.int64)
-    frequency[found["seed"].to_numpy()] = found["n"].to_numpy()
-    return items.rare(frequency)
-
-
-def _contained(items: Items) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(items)
-
     @F.arrow_udf(MATCHES)
     def look(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                    ("at_word", pa.int64())]))
         return pa.array(matches(texts, shared.value), kind)
 
-    return look("text")
+    return look(docs["text"])
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame) -> Column:
@@ -173,7 +148,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> Column:
     Case and punctuation don't matter. Null and empty texts contain nothing. Items of fewer than four
     words are not looked for, as ordinary texts have them too.
     """
-    found = [_contained(with_rare_seeds(docs, items)) for items in blocks(benchmark)]
+    found = [_contained(docs, items) for items in blocks(benchmark)]
     return F.concat(*found) if found else F.array().cast(MATCHES)
 
 

@@ -113,6 +113,19 @@ def test_benchmark_passages_are_found(spark):
     assert docs.where(F.size(decontamination.contained_items(docs, none)) > 0).count() == 0
 
 
+def test_heavily_edited_benchmark_passages_are_found(spark):
+    items = [" ".join(words(2000 + i, 40)) for i in range(60)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    copies = [edited(t, random.Random(i).sample(range(40), 6 + i % 3 * 2)) for i, t in enumerate(items)]
+    # Each exact copy makes all runs of its item occur somewhere, and common runs are in every text.
+    common = " ".join(items[0].split()[:8])
+    texts = [f"{BASE[i % 12]} {t} {common}" for i, t in enumerate(copies)] + items[::2]
+    docs = table(spark, texts)
+    found = docs.select("doc_id", F.explode(decontamination.contained_items(docs, benchmark)).alias("f")).collect()
+    assert {(r.doc_id, r.f.item_id) for r in found} == {
+        *((i, i) for i in range(60)), *((60 + i // 2, i) for i in range(0, 60, 2))}
+
+
 def test_alignment_bears_missing_and_added_words():
     import numpy as np
 
