@@ -5,9 +5,11 @@ order. Each document gets several sketches: the runs with the three smallest has
 the second occurrence of a run counts as another run. Documents with an equal sketch are candidates, and
 an alignment of the whole texts decides. Linked documents form a class.
 
-Equal texts are compared once. A bucket of many candidates isn't compared pair by pair: its members are
-aligned with the one that most others resemble, and again within the smaller buckets that two equal
-sketches make. Small buckets are compared completely.
+Equal texts are compared once. Small buckets of candidates are compared pair by pair. In a larger one, all
+members are first aligned with the one that most others resemble, and the same within the smaller buckets
+that two equal sketches make. As long as a bucket holds several classes, more of its members are aligned with
+all those of other classes, several times as many in each round. So in the end, any two documents of a bucket
+are in one class or have been aligned.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_RUNS = 16, 3
 #: Buckets of up to so many documents are compared pair by pair.
 SMALL_BUCKET = 8
+#: Each round aligns so many times more members of a bucket with the others than the round before.
+MORE_HUBS = 8
 
 
 def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -95,29 +99,71 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n long, words_key long, sketches array<long>")
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents to align, each once."""
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    path = new_output_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def buckets(sketched: DataFrame) -> DataFrame:
+    """``key``, ``doc_id``, ``n`` and the bucket's ``size`` for documents that share a bucket. Those of
+    two equal sketches are ``narrow``: each is a part of another bucket."""
     k = F.col("sketches")
     keys = F.concat(k, F.transform(k, lambda x, i: F.xxhash64(x, F.element_at(
         k, ((i + 1) % SKETCHES + 1).cast("int")))))
-    rows = sketched.select("doc_id", "n", F.explode(keys).alias("key"))
+    rows = sketched.select("doc_id", "n", F.posexplode(keys).alias("at", "key")).select(
+        "doc_id", "n", "key", (F.col("at") >= SKETCHES).alias("narrow"))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    rows = rows.join(sizes, "key")
-    liked = rows.groupBy("doc_id").agg(F.sum("size").alias("likes"))
-    large = rows.where(F.col("size") > SMALL_BUCKET).join(liked, "doc_id")
-    hubs = large.groupBy("key").agg(F.max(F.struct("likes", "doc_id", "n")).alias("hub"))
-    stars = large.join(hubs, "key").select(
-        F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("na"), F.col("doc_id").alias("b"),
-        F.col("n").alias("nb"))
+    return rows.join(sizes, "key")
+
+
+def to_align(pairs: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b``, each once, of the documents ``x`` and ``y`` whose lengths are near enough."""
+    return (pairs.where("x.doc_id != y.doc_id")
+            .where(F.least("x.n", "y.n") >= SIMILARITY * F.greatest("x.n", "y.n"))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .distinct())
+
+
+def small_bucket_pairs(rows: DataFrame) -> DataFrame:
     small = rows.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(
         F.collect_list(F.struct("doc_id", "n")).alias("some"))
-    pairs = small.select("some", F.explode("some").alias("x")).select(
-        "x", F.explode("some").alias("y")).where("x.doc_id < y.doc_id").select(
-        F.col("x.doc_id").alias("a"), F.col("x.n").alias("na"), F.col("y.doc_id").alias("b"),
-        F.col("y.n").alias("nb"))
-    return (stars.unionByName(pairs).where("a != b")
-            .where(F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return small.select("some", F.explode("some").alias("x")).select("x", F.explode("some").alias("y"))
+
+
+def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their ``class_id`` and how many ``peers``
+    of that class the bucket has."""
+    named = members.drop("class_id", "peers").join(classes, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id"))
+    peers = named.groupBy("key", "class_id").agg(F.count("*").alias("peers"))
+    apart = peers.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
+    return named.join(peers.join(apart, "key"), ["key", "class_id"])
+
+
+def linked_documents(docs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class_id`` of each document that has near duplicates."""
+    rows = stored(buckets(sketched), "buckets")
+    liked = rows.groupBy("doc_id").agg(F.sum("size").alias("likes"))
+    members = rows.where(F.col("size") > SMALL_BUCKET).join(liked, "doc_id").select(
+        "key", "narrow", "doc_id", "n", "likes", F.col("doc_id").alias("class_id"), F.lit(1).alias("peers"))
+    pairs, links, n_hubs = small_bucket_pairs(rows), None, 1
+    while True:
+        # Members of small classes go first: once they are aligned with all others, the bucket is done.
+        hubs = stored(members.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(n_hubs)).alias("part")).agg(
+            F.min(F.struct("peers", (-F.col("likes")).alias("rank"), "doc_id", "n", "class_id")).alias("hub")
+        ).select("key", "hub"), "hubs")
+        stars = members.join(hubs, "key").where("class_id != hub.class_id").select(
+            F.struct("hub.doc_id", "hub.n").alias("x"), F.struct("doc_id", "n").alias("y"))
+        found = align(docs, to_align(stars.unionByName(pairs) if links is None else stars))
+        links = components(found if links is None else found.unionByName(
+            links.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
+        left = members.where("NOT narrow").join(
+            hubs.select("key", "hub.doc_id"), ["key", "doc_id"], "left_anti")
+        members = stored(several_classes(left, links), "members")
+        if members.isEmpty():
+            return links
+        n_hubs *= MORE_HUBS
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -163,15 +209,9 @@ def components(links: DataFrame) -> DataFrame:
     Each round ties every document's neighbours to the smallest of them, first the larger ones and then
     the smaller ones, until every class is a star around its smallest id.
     """
-    spark, before = links.sparkSession, None
-
-    def stored(edges: DataFrame) -> DataFrame:
-        path = new_output_path(spark, "links")
-        edges.write.parquet(path)
-        return spark.read.parquet(path)
-
+    before = None
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                   .where("u != v").distinct())
+                   .where("u != v").distinct(), "links")
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
@@ -183,7 +223,7 @@ def components(links: DataFrame) -> DataFrame:
         large = large.where("u != v").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(small.unionByName(least.withColumnRenamed("m", "v")).where("u != v").distinct())
+        edges = stored(small.unionByName(least.withColumnRenamed("m", "v")).where("u != v").distinct(), "links")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -192,14 +232,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     Case and punctuation don't matter. Null texts and texts without words are in no one's class but
     their own. Other columns are ignored; ``doc_id`` must name a row.
     """
-    spark = docs.sparkSession
-    path = new_output_path(spark, "sketches")
-    sketch_documents(docs).write.parquet(path)
-    sketched = spark.read.parquet(path)
+    sketched = stored(sketch_documents(docs), "sketches")
     first = sketched.where("n > 0").groupBy("words_key", "n").agg(
         F.min(F.struct("doc_id", "sketches")).alias("one"))
-    pairs = candidates(first.select("one.*", "n"))
-    linked = components(align(docs, pairs)).withColumnRenamed("doc_id", "first_id")
+    linked = linked_documents(docs, first.select("one.*", "n")).withColumnRenamed("doc_id", "first_id")
     named = first.select("words_key", "n", F.col("one.doc_id").alias("first_id")).join(
         linked, "first_id", "left").select("words_key", "n", F.coalesce("class_id", "first_id").alias("class_id"))
     return sketched.select("doc_id", "words_key", "n").join(named, ["words_key", "n"], "left").select(
@@ -212,6 +248,5 @@ def duplicate_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest ``doc_id``."""
-    path = new_output_path(spark, "duplicates")
-    duplicate_classes(docs).where("doc_id != class_id").select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti")
+    others = stored(duplicate_classes(docs).where("doc_id != class_id").select("doc_id"), "duplicates")
+    return docs.join(others, "doc_id", "left_anti")

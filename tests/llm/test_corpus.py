@@ -67,6 +67,19 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert set(got.values()) == {0, 91}
 
 
+def test_near_copies_that_differ_from_most_others_are_one_class(spark):
+    # Five changed words each leave most pairs just below the limit; enough others link all copies.
+    text, rng = " ".join(words(500, 400)), random.Random(5)
+    copies = []
+    for _ in range(300):
+        said = text.split()
+        for at in rng.sample(range(400), 5):
+            said[at] = f"new{rng.randrange(10 ** 9)}"
+        copies.append(" ".join(said))
+    got = dict(neardup.duplicate_classes(table(spark, [*copies, BASE[1]])).collect())
+    assert got == {**{i: 0 for i in range(300)}, 300: 300}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     assert dict(neardup.components(links).collect()) == {**{i: 0 for i in range(1, 41)}, 100: 90}
