@@ -7,8 +7,9 @@ a page comes back short (fewer features than the page size and no transfer-limit
 service reports the page does not exist.
 
 A failed request (exception, status other than 200, a body that is not a feature set) is retried
-up to ``attempts`` times. A page that still fails gives one row with the error and ends that key;
-it never reuses another key's response. The result is the landing table the SC loader reads:
+up to ``attempts`` times. A page that still fails gives one row with the error, and the next page is
+requested; it never reuses another key's response. As a service that is down never says where a key's
+pages end, ``FAILED_PAGES`` failed pages in a row end the key, with a row that says so. The result is the landing table the SC loader reads:
 ``request_key, page, fetched_at, status, body`` plus ``error`` and ``attempts``.
 
 The transport is injected: ``transport_factory()`` runs once per task on the executor and returns
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 PAGE_SIZE = 100
 DEFAULT_ATTEMPTS = 5
+FAILED_PAGES = 20
 
 LANDED_PAGES = T.StructType([
     T.StructField("request_key", T.StringType()),
@@ -63,9 +65,13 @@ def fetch_key(transport, key: str, attempts: int = DEFAULT_ATTEMPTS, page_size:
     Paging has no limit by default. With ``max_pages`` set, a key whose pages do not end within
     that many gets an error row for the first page not fetched, so nothing is left out silently.
     """
-    page = -1
+    page, failed = -1, 0
     while True:
         page += 1
+        if failed == FAILED_PAGES:
+            yield (key, page, clock().replace(tzinfo=None), None, None,
+                   f"not requested, nor any later page: {failed} pages in a row failed", 0)
+            return
         if max_pages is not None and page >= max_pages:
             yield key, page, clock().replace(tzinfo=None), None, None, "page limit reached", 0
             return
@@ -87,7 +93,11 @@ def fetch_key(transport, key: str, attempts: int = DEFAULT_ATTEMPTS, page_size:
         fetched_at = clock().replace(tzinfo=None)
         if problem is not None:
             yield key, page, fetched_at, status, body, problem, tries
-            return
+            if status == 404:
+                return
+            failed += 1
+            continue
+        failed = 0
         yield key, page, fetched_at, status, body, None, tries
         if count < page_size and not more:
             return

@@ -60,6 +60,19 @@ def test_pages_retries_and_errors(spark):
     ])
 
 
+def test_pages_after_a_failed_one_are_fetched(spark):
+    script = {("cut", p): [(200, _body(3))] for p in range(4)} | {
+        ("cut", 1): [(200, '{"features": [{"attr')], ("cut", 4): [(200, _body(1))]}
+    script |= {("down", p): [(503, None)] for p in range(50)}
+    keys = spark.createDataFrame([("cut",), ("down",)], "key string")
+    got = feature_service.fetch_pages(keys, _factory(script), page_size=3, attempts=2).collect()
+    assert sorted((r.page, r.error) for r in got if r.request_key == "cut") == [
+        (0, None), (1, "body is not JSON"), (2, None), (3, None), (4, None)]
+    down = sorted((r.page, r.error) for r in got if r.request_key == "down")
+    assert [p for p, _ in down] == list(range(feature_service.FAILED_PAGES + 1))
+    assert "nor any later page" in down[-1][1]
+
+
 def test_landed_pages_feed_the_feature_scan(spark):
     script = {("s1", 0): [(200, _body(2))]}
     keys = spark.createDataFrame([("s1",)], "key string")
