@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from fieldobs.llm.textarrays import Words, mixed, slices
 from fieldobs.session import new_output_path
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_RUNS = 16, 3
 #: Buckets of up to so many documents are compared pair by pair.
 SMALL_BUCKET = 8
+#: A text's runs are counted in so many parts by hash, to rule out pairs without their texts.
+PARTS = 256
 #: Each round aligns so many times more members of a bucket with the others than the round before.
 MORE_HUBS = 8
 
@@ -80,7 +83,8 @@ def sketches(found: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``words_key`` (equal for texts of equal words), ``n`` runs, and ``sketches``."""
+    """``doc_id``, ``words_key`` (equal for texts of equal words), ``n`` runs, ``sketches``, and ``counts``
+    of the runs by hash, each modulo 256."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -90,13 +94,16 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 # The sum of the labelled runs, each with its place, stands for the whole text.
                 place = np.arange(len(found)) - np.repeat(first[:-1], n)
                 sums = np.append(np.uint64(0), np.cumsum(mixed(found + place.astype(np.uint64))))
+                parts = np.repeat(np.arange(len(n)), n) * PARTS + (found % np.uint64(PARTS)).astype(np.int64)
+                counts = np.bincount(parts, minlength=len(n) * PARTS).astype(np.uint8).reshape(-1, PARTS)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n": pa.array(n, pa.int64()),
+                    "counts": pa.array([x.tobytes() for x in counts], pa.binary()),
                     "words_key": pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
                     "sketches": pa.array([next(keys) if k else [] for k in n], pa.list_(pa.int64()))})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sketch, "doc_id long, n long, words_key long, sketches array<long>")
+        sketch, "doc_id long, n long, counts binary, words_key long, sketches array<long>")
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -125,6 +132,19 @@ def to_align(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
+@F.arrow_udf(BooleanType())
+def may_be_near(a: pa.Array, b: pa.Array, n: pa.Array) -> pa.Array:
+    """False only for texts, of ``n`` runs together, whose ``counts`` show that they are no near duplicates:
+    the counts never differ by more than the runs that only one text has."""
+    def rows(counts: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(counts.to_pylist()), dtype=np.uint8).reshape(-1, PARTS)
+
+    apart = rows(a) - rows(b)
+    differ = np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * n.to_numpy(zero_copy_only=False)
+    return pa.array(differ <= most + 1e-6)
+
+
 def small_bucket_pairs(rows: DataFrame) -> DataFrame:
     small = rows.where(F.col("size") <= SMALL_BUCKET).groupBy("key").agg(
         F.collect_list(F.struct("doc_id", "n")).alias("some"))
@@ -141,7 +161,7 @@ def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     return named.join(peers.join(apart, "key"), ["key", "class_id"])
 
 
-def linked_documents(docs: DataFrame, sketched: DataFrame) -> DataFrame:
+def linked_documents(docs: DataFrame, sketched: DataFrame, counts: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document that has near duplicates."""
     rows = stored(buckets(sketched), "buckets")
     liked = rows.groupBy("doc_id").agg(F.sum("size").alias("likes"))
@@ -150,17 +170,24 @@ def linked_documents(docs: DataFrame, sketched: DataFrame) -> DataFrame:
     pairs, links, n_hubs = small_bucket_pairs(rows), None, 1
     while True:
         # Members of small classes go first: once they are aligned with all others, the bucket is done.
+        again = links is not None
         hubs = stored(members.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(n_hubs)).alias("part")).agg(
-            F.min(F.struct("peers", (-F.col("likes")).alias("rank"), "doc_id", "n", "class_id")).alias("hub")
+            F.min(F.struct("peers", (-F.col("likes")).alias("rank"), "doc_id", "n", "class_id",
+                           *["counts"] * again)).alias("hub")
         ).select("key", "hub"), "hubs")
-        stars = members.join(hubs, "key").where("class_id != hub.class_id").select(
+        stars = members.join(hubs, "key").where("class_id != hub.class_id")
+        if again:
+            stars = stars.where(F.least("n", "hub.n") >= SIMILARITY * F.greatest("n", "hub.n")).where(
+                may_be_near("counts", "hub.counts", F.col("n") + F.col("hub.n")))
+        stars = stars.select(
             F.struct("hub.doc_id", "hub.n").alias("x"), F.struct("doc_id", "n").alias("y"))
-        found = align(docs, to_align(stars.unionByName(pairs) if links is None else stars))
-        links = components(found if links is None else found.unionByName(
-            links.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
+        found = align(docs, to_align(stars if again else stars.unionByName(pairs)))
+        links = components(found.unionByName(links.select(
+            F.col("doc_id").alias("a"), F.col("class_id").alias("b"))) if again else found)
         left = members.where("NOT narrow").join(
             hubs.select("key", "hub.doc_id"), ["key", "doc_id"], "left_anti")
-        members = stored(several_classes(left, links), "members")
+        left = several_classes(left, links)
+        members = stored(left if again else left.join(counts, "doc_id"), "members")
         if members.isEmpty():
             return links
         n_hubs *= MORE_HUBS
@@ -235,7 +262,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     sketched = stored(sketch_documents(docs), "sketches")
     first = sketched.where("n > 0").groupBy("words_key", "n").agg(
         F.min(F.struct("doc_id", "sketches")).alias("one"))
-    linked = linked_documents(docs, first.select("one.*", "n")).withColumnRenamed("doc_id", "first_id")
+    linked = linked_documents(docs, first.select("one.*", "n"), sketched.select("doc_id", "counts")).withColumnRenamed("doc_id", "first_id")
     named = first.select("words_key", "n", F.col("one.doc_id").alias("first_id")).join(
         linked, "first_id", "left").select("words_key", "n", F.coalesce("class_id", "first_id").alias("class_id"))
     return sketched.select("doc_id", "words_key", "n").join(named, ["words_key", "n"], "left").select(
