@@ -59,16 +59,21 @@ def ranked_words(words: DataFrame) -> DataFrame:
     task sees more than a thousand counts of a family at once.
     """
     low, high = words.agg(F.min("word"), F.max("word")).first()
-    shift, nodes = 0, [words.select("family", F.col("word").alias("key"), F.bit_count("bits").cast("long").alias("n"))]
-    while low is not None and low >> shift != high >> shift:
+    shift, levels = 0, [words.select("family", F.col("word").alias("key"), F.bit_count("bits").cast("long").alias("n"))]
+    while low is not None and (high >> shift) - (low >> shift) >> FAN_BITS:
         shift += FAN_BITS
-        nodes.append(nodes[-1].groupBy("family", F.shiftright("key", FAN_BITS).alias("key")).agg(F.sum("n").alias("n")))
-    starts = nodes.pop().select("family", "key", F.lit(0).cast("long").alias("before"), F.col("n").alias("total"))
-    for level in reversed(nodes):
-        parent = F.shiftright("key", FAN_BITS)
-        earlier = Window.partitionBy("family", parent).orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-        inner = level.select("family", "key", parent.alias("parent"),
-                             F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("inner"))
+        levels.append(written(levels[-1].groupBy("family", F.shiftright("key", FAN_BITS).alias("key")).agg(
+            F.sum("n").alias("n")), "manifest-directory"))
+
+    def earlier(*group: str) -> Column:
+        before = Window.partitionBy(*group).orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("n").over(before), F.lit(0))
+
+    starts = levels.pop().select("family", "key", earlier("family").alias("before"),
+                                 F.sum("n").over(Window.partitionBy("family")).alias("total"))
+    for level in reversed(levels):
+        inner = level.withColumn("parent", F.shiftright("key", FAN_BITS)).select(
+            "family", "parent", "key", earlier("family", "parent").alias("inner"))
         starts = inner.join(starts.withColumnRenamed("key", "parent"), ["family", "parent"]).select(
             "family", "key", (F.col("before") + F.col("inner")).alias("before"), "total")
     return words.join(starts.withColumnRenamed("key", "word"), ["family", "word"])
