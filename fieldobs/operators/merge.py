@@ -95,7 +95,8 @@ def stored_keys_by_name(samples: DataFrame, stations: DataFrame, batch: DataFram
             .select(*[F.col("_kn_" + c).alias(c) for c in name_cols], *keys))
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Numbered batch rows in the layout of the samples table."""
     return rows.select(F.col("id"), F.col("loaded_at").alias("row_update_date"),
                        *[c for c in SAMPLE_COLUMNS if c not in ("id", "row_update_date")])
 
@@ -106,7 +107,7 @@ def samples_to_insert(stored: DataFrame, batch: DataFrame, last: bool = False,
     (default: the largest stored id) in ``record_seq`` order and ``row_update_date = loaded_at``."""
     candidates = new_keys_only(batch_winners(batch, last=last), stored, SAMPLE_KEY)
     start = stored_max_id(stored) if start_id is None else start_id
-    return _as_stored(with_sequence_ids(candidates, ["record_seq"], start))
+    return as_stored(with_sequence_ids(candidates, ["record_seq"], start))
 
 
 def insert_ignore(stored: DataFrame, batch: DataFrame, start_id: int | None = None) -> DataFrame:

@@ -8,18 +8,19 @@ for the offending keys.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldobs.operators.merge import null_safe_match
-from fieldobs.session import shared_dir, shuffle_partitions
 
 
-def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values (NULLs equal) held by two or more rows, with their row count ``n_rows``."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+def repeated_keys(df: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
+    """Key values (NULLs equal) held by two or more rows, with their row count ``n_rows`` and other measures."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), *measures)
             .filter(F.col("n_rows") > 1))
 
 
@@ -98,16 +99,6 @@ def _missing(c: str, dtype: T.DataType) -> Column:
     return F.col(c).isNull()
 
 
-def _long_values(df: DataFrame) -> DataFrame:
-    """``(column_name, v, tb)``: every non-missing value of every profiled column as a number;
-    ``tb`` is a tiebreaker that spreads repeats of one value over many partitions."""
-    parts = [F.struct(F.lit(f.name).alias("column_name"),
-                      F.when(~_missing(f.name, f.dataType), _as_number(f.name, f.dataType)).alias("v"))
-             for f in df.schema.fields if _is_profiled(f.dataType)]
-    return (df.select(F.monotonically_increasing_id().alias("tb"), F.inline(F.array(*parts)))
-            .filter(F.col("v").isNotNull()))
-
-
 def _summary(df: DataFrame) -> DataFrame:
     """n, n_missing, min, max and mean per column, from one aggregate over the table."""
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -134,46 +125,90 @@ PROFILE_COLUMNS = ["column_name", "data_type", "n", "n_missing", "min", "q1", "m
                    "q3", "max"]
 
 
+#: Quantiles that one sketch gives, and the size from which on a range of values is narrowed further.
+SKETCH_STEPS, SMALL_RANGE = 64, 100_000
+
+
+@dataclass(frozen=True)
+class _Range:
+    """Values among which a column's quantile lies: from ``low`` to ``high``, ``size`` of them, with ``below``
+    values under them. ``rank`` is the quantile's place among all values, from 0."""
+
+    low: float
+    high: float
+    below: int
+    size: int
+    rank: float
+
+    def narrowed(self, sketch: list[float]) -> tuple[float, float]:
+        """Bounds from quantiles of the range's values, one step further out than the rank needs."""
+        at = SKETCH_STEPS * (self.rank - self.below) / self.size
+        return sketch[max(0, math.floor(at) - 1)], sketch[min(SKETCH_STEPS, math.ceil(at) + 1)]
+
+    def holds_rank(self) -> bool:
+        return self.below <= math.floor(self.rank) and math.ceil(self.rank) < self.below + self.size
+
+
+def quartile_ranges(df: DataFrame) -> dict[tuple[str, str], _Range]:
+    """A small range of values around each column's quartiles, by column and name of the quartile.
+
+    Each pass counts the values in all ranges and sketches those of the large ones, which narrows these to a
+    twentieth. Only counts and sketches come to the driver.
+    """
+    columns = {f.name: F.when(~_missing(f.name, f.dataType), _as_number(f.name, f.dataType))
+               for f in df.schema.fields if _is_profiled(f.dataType)}
+    steps = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
+    bounds = {(c, q): (-math.inf, math.inf) for c in columns for q, _ in QUARTILES}
+    found: dict[tuple[str, str], _Range] = {}
+    while bounds:
+        different = list(dict.fromkeys((c, *ends) for (c, _), ends in bounds.items()))
+        aggs = []
+        for i, (c, low, high) in enumerate(different):
+            inside = F.when(columns[c].between(low, high), columns[c])
+            aggs += [F.count_if(columns[c] < low).alias(f"below{i}"), F.count(inside).alias(f"size{i}"),
+                     F.percentile_approx(inside, steps, 100 * SKETCH_STEPS).alias(f"sketch{i}")]
+        row, narrower = df.agg(*aggs).first(), {}
+        for key, (low, high) in bounds.items():
+            i = different.index((key[0], low, high))
+            below, size = row[f"below{i}"], row[f"size{i}"]
+            rank = found[key].rank if key in found else dict(QUARTILES)[key[1]] * (size - 1)
+            new = _Range(low, high, below, size, rank)
+            if size and new.holds_rank():
+                found[key] = new
+                tighter = new.narrowed(row[f"sketch{i}"])
+                if size > SMALL_RANGE and tighter != (low, high):
+                    narrower[key] = tighter
+        bounds = narrower
+    return found
+
+
 def exact_quartiles(df: DataFrame) -> DataFrame:
     """``(column_name, q1, median, q3)`` with linear interpolation between order statistics at
     0-based position p*(n-1), as R's default quantile.
 
-    The values of all columns are range-partitioned together on ``(column, value)`` and numbered
-    within each sorted partition; adding the counts of earlier partitions gives each value its
-    rank, and only the few rows at the wanted ranks are kept. No step holds a column's values in
-    one task.
+    Only values in a small range around each quartile are put in order (see :func:`quartile_ranges`).
     """
-    shared_dir(df.sparkSession)
-    keys = ["column_name", "v", "tb"]
-    ranked = (_long_values(df).repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    counts = ranked.groupBy("_part", "column_name").agg(F.count(F.lit(1)).alias("_n"),
-                                                       F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("column_name")
-    offsets = counts.select("_part", "column_name", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
-                            F.sum("_n").over(whole).alias("_total"))
-    # offsets has one row per (partition, column): small and bounded, so it is broadcast.
-    with_rank = ranked.join(F.broadcast(offsets), ["_part", "column_name"])
-    with_rank = with_rank.withColumn("_rank", F.col("_off") + F.col("_pos") - F.col("_first"))
-    h = {name: F.lit(p) * (F.col("_total") - 1) for name, p in QUARTILES}
-    wanted = F.lit(False)
-    for expr in h.values():
-        wanted = wanted | (F.col("_rank") == F.floor(expr)) | (F.col("_rank") == F.ceil(expr))
-    picked = with_rank.filter(wanted)
-    aggs = []
-    for name, p in QUARTILES:
-        pos = h[name]
-        lo = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("v")))
-        hi = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("v")))
-        frac = F.max(pos - F.floor(pos))
-        aggs.append((lo + (hi - lo) * frac).alias(name))
-    return picked.groupBy("column_name").agg(*aggs)
+    types, parts = {f.name: f.dataType for f in df.schema.fields}, []
+    ranges = quartile_ranges(df)
+    for (c, q), r in ranges.items():
+        v = F.when(~_missing(c, types[c]), _as_number(c, types[c]))
+        parts.append(F.struct(F.lit(c).alias("column_name"), F.lit(q).alias("q"), F.lit(r.below).cast("long").alias("below"),
+                              F.lit(float(r.rank)).alias("rank"), F.when(v.between(r.low, r.high), v).alias("v")))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "column_name string, q1 double, median double, q3 double")
+    keys = ["column_name", "q", "below", "rank"]
+    counts = df.select(F.inline(F.array(*parts))).filter("v IS NOT NULL").groupBy(*keys, "v").agg(
+        F.count("*").alias("times"))
+    upto = F.col("below") + F.sum("times").over(Window.partitionBy("column_name", "q").orderBy("v"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("times")), F.col("v")))
+
+    rank = F.col("rank")
+    ends = counts.withColumn("upto", upto).groupBy("column_name", "q", "rank").agg(
+        value_at(F.floor(rank)).alias("low"), value_at(F.ceil(rank)).alias("high"))
+    value = F.col("low") + (F.col("high") - F.col("low")) * (rank - F.floor(rank))
+    return ends.groupBy("column_name").agg(*[F.max(F.when(F.col("q") == q, value)).alias(q) for q, _ in QUARTILES])
 
 
 def approx_quartiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -48,9 +48,9 @@ def positions(rows: DataFrame) -> DataFrame:
     return with_projected_points(pairs, "longitude", "latitude")
 
 
-def locate_positions(rows: DataFrame, polygons: DataFrame, cell: float = 2000.0) -> DataFrame:
+def locate_positions(rows: DataFrame, polygons: DataFrame) -> DataFrame:
     """``(latitude, longitude, area_name, ordinal)`` for each distinct position inside an outline."""
-    located = spatial.assign_area(positions(rows), polygons, cell=cell)
+    located = spatial.assign_area(positions(rows), polygons)
     return located.select("latitude", "longitude", "area_name", "ordinal").distinct()
 
 

@@ -1,62 +1,42 @@
 """Loading a batch of incoming samples into the stored samples table, and reporting on the result.
 
-Each job writes the next samples version to a fresh location under the shared folder (never over
-the table it reads), partitioned by sample year, and returns that version read back. Only the
-years a batch touches go through the key join; rows of other years stream from scan to write
-without a shuffle. Ids of new rows are numbered above every stored id in ``record_seq`` order.
+Each job writes what it adds or changes to a fresh folder under the shared folder (never over the table
+that it reads) and returns the next version of the table, made of the stored folders and the new one.
+Ids of new rows are numbered above every stored id in ``record_seq`` order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldobs.operators import merge, wide
 from fieldobs.operators.ids import stored_max_id, with_sequence_ids
-from fieldobs.operators.lookups import SAMPLE_CODE_TABLES, resolve_lookup_ids, resolve_station_names
 from fieldobs.schemas import INCOMING_SAMPLES, SAMPLES
 from fieldobs.session import new_output_path
-from fieldobs.sinks.files import (conform, read_samples_version, write_ordered_csv,
-                                  write_samples_version)
-from fieldobs.sources.tables import read_table
+from fieldobs.sinks.files import conform, write_ordered_csv, write_samples_version
+from fieldobs.sinks.versions import SamplesVersion, version_of, years_of
+from fieldobs.sources.tables import read_table, table_path
 
-# Calendar years are bounded (at most 9999 distinct values), so the set of years a batch touches
-# is always small enough to broadcast.
-_YEAR = "_sample_year"
 
+def load_batch(version: SamplesVersion, batch: DataFrame, mode: str) -> SamplesVersion:
+    """The next version of the samples table after loading a batch.
 
-def split_by_touched_years(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(stored rows in years the batch has samples for, all other stored rows)."""
-    years = batch.select(F.year("sample_datetime").alias(_YEAR)).distinct()
-    tagged = stored.withColumn(_YEAR, F.year("sample_datetime"))
-    cond = tagged[_YEAR].eqNullSafe(years[_YEAR])
-    touched = tagged.join(F.broadcast(years), cond, "left_semi").drop(_YEAR)
-    untouched = tagged.join(F.broadcast(years), cond, "left_anti").drop(_YEAR)
-    return touched, untouched
-
-
-def next_version(spark: SparkSession, stored: DataFrame, batch: DataFrame, mode: str,
-                 name: str) -> str:
-    """Compute and write the next samples version; returns its location.
-
-    ``mode`` is ``insert_ignore`` (stored rows win), ``update`` (matching stored rows take the
-    batch's attributes, nothing is added) or ``upsert`` (both).
+    ``mode`` is ``insert_ignore`` (stored rows win, only the added rows are written), ``update`` (matching
+    stored rows take the batch's attributes, nothing is added) or ``upsert`` (both). Only the years that
+    the batch has samples for are read for its keys, and only these are written anew by an update.
     """
-    start = stored_max_id(stored)
-    touched, untouched = split_by_touched_years(stored, batch)
+    years = years_of(batch)
+    near = version.rows(years)
     if mode == "insert_ignore":
-        changed = merge.insert_ignore(touched, batch, start)
-    elif mode == "update":
-        changed = merge.update_samples(touched, batch)
-    elif mode == "upsert":
-        changed = merge.upsert_samples(touched, batch, start)
-    else:
-        raise ValueError(f"unknown load mode {mode!r}")
-    path = new_output_path(spark, name)
-    write_samples_version(untouched.unionByName(changed), path)
-    return path
+        return version.with_added(merge.samples_to_insert(near, batch, start_id=version.last_id()))
+    if mode == "update":
+        return version.with_years(years, merge.update_samples(near, batch))
+    if mode == "upsert":
+        return version.with_years(years, merge.upsert_samples(near, batch, version.last_id()))
+    raise ValueError(f"unknown load mode {mode!r}")
 
 
 def write_loaded_samples(stored: DataFrame, loaded: DataFrame, load_time: dt.datetime, path: str,
@@ -78,9 +58,8 @@ def write_loaded_samples(stored: DataFrame, loaded: DataFrame, load_time: dt.dat
 
 
 def _load(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    stored = read_table(spark, data_dir, "stored_samples")
-    batch = read_table(spark, data_dir, "incoming_samples")
-    return read_samples_version(spark, next_version(spark, stored, batch, mode, f"samples-{mode}"))
+    stored = version_of(spark, table_path(data_dir, "stored_samples"))
+    return load_batch(stored, read_table(spark, data_dir, "incoming_samples"), mode).rows()
 
 
 def insert_ignore_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,56 +91,56 @@ def load_then_report_job(spark: SparkSession, data_dir: str, limit: float = 100.
     return wide.exceedance_report(*tables, limit)
 
 
-# Attributes a named batch gives by name; of these, a given name that matches nothing rejects the
-# row, except for units and tide, which are then stored as NULL.
-NAMED_ATTRIBUTES = ["type", "units", "fc_analysis_method", "reason", "tide", "strategy"]
-NAMED_REQUIRED = ["type", "fc_analysis_method", "reason", "strategy"]
-
+def weekly_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Every record of the batches, repeated rows once, with its ``load_date`` and what becomes of it.
 
-def resolve_named_batch(named: DataFrame, stations: DataFrame,
-                        lookups: dict[str, DataFrame]) -> DataFrame:
-    """A batch whose station (``state`` and ``station_name``) and codes are given by name, with
-    ids in place of the names and a ``reject_reason`` that is NULL for loadable rows.
-
-    A row is rejected when its station is unknown or ambiguous in its state, its type is missing
-    or unknown, or a method, reason or strategy name is given but unknown. A missing name of an
-    optional attribute is NULL.
+    ``outcome`` is ``known`` if a stored sample has the record's key, ``repeated`` if an earlier record has
+    it, by date and then ``record_seq``, else ``added``. ``changed`` tells whether a known record's value is
+    another than that of the stored sample with the smallest id.
     """
-    codes = {c: SAMPLE_CODE_TABLES[c] for c in NAMED_ATTRIBUTES}
-    resolved = resolve_station_names(resolve_lookup_ids(named, lookups, codes, "_id"), stations)
-    reason = F.when(F.col("station_status") != "ok",
-                    F.concat(F.lit("station_"), F.col("station_status")))
-    reason = reason.when(F.col("type_id").isNull(), F.lit("unknown_type"))
-    for c in NAMED_REQUIRED[1:]:
-        reason = reason.when(F.col(c).isNotNull() & F.col(c + "_id").isNull(),
-                             F.lit(f"unknown_{c}"))
-    return resolved.withColumn("reject_reason", reason)
-
-
-def named_batch_as_ids(resolved: DataFrame) -> DataFrame:
-    """Accepted rows of a resolved named batch in the incoming-samples layout."""
-    out = []
-    for field in INCOMING_SAMPLES.fields:
-        source = field.name + "_id" if field.name in NAMED_ATTRIBUTES else field.name
-        out.append(F.col(source).cast(field.dataType).alias(field.name))
-    return resolved.filter(F.col("reject_reason").isNull()).select(*out)
-
-
-def insert_samples_by_name(spark: SparkSession, stored: DataFrame, named: DataFrame,
-                           stations: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    """Resolve a named batch and insert its accepted rows, a stored row winning a key conflict.
-
-    Writes the rejects (``record_seq``, ``reject_reason``) and the next samples version to fresh
-    locations under the shared folder; returns the next version.
+    records = incoming.distinct().withColumn("load_date", F.to_date("loaded_at"))
+    order = F.struct("load_date", "record_seq")
+    first = records.groupBy(*merge.SAMPLE_KEY).agg(F.min(order).alias("_first"))
+    keys = first.select(*[F.col(k).alias("_k_" + k) for k in merge.SAMPLE_KEY])
+    held = stored.join(keys, merge.null_safe_match(stored, keys, merge.SAMPLE_KEY, "_k_"), "left_semi")
+    known = held.groupBy(*[F.col(k).alias("_s_" + k) for k in merge.SAMPLE_KEY]).agg(
+        F.min_by(F.struct("value"), "id").alias("_stored"))
+    first = first.join(known, merge.null_safe_match(first, known, merge.SAMPLE_KEY, "_s_"), "left").select(
+        *[F.col(k).alias("_f_" + k) for k in merge.SAMPLE_KEY], "_first", "_stored")
+    found = records.join(first, merge.null_safe_match(records, first, merge.SAMPLE_KEY, "_f_"))
+    is_known = F.col("_stored").isNotNull()
+    return found.select(
+        "load_date", *records.drop("load_date").columns,
+        F.when(is_known, "known").when(order == F.col("_first"), "added").otherwise("repeated").alias("outcome"),
+        (is_known & ~F.col("value").eqNullSafe(F.col("_stored.value"))).alias("changed"))
+
+
+def append_weekly_loads(version: SamplesVersion, incoming: DataFrame) -> tuple[SamplesVersion, DataFrame]:
+    """Load batches one after the other; returns the next version and an account of each load.
+
+    All loads go through one pass, as a record's fate follows from the records before it. Only added
+    samples are written. The account has for each ``load_date`` its records, how many were known, repeated,
+    added and changed, and the size of the table afterwards.
     """
-    resolved = resolve_named_batch(named, stations, lookups).persist()
-    rejects = new_output_path(spark, "named-samples-rejects")
-    resolved.filter(F.col("reject_reason").isNotNull()).select(
-        "record_seq", "state", "station_name", "reject_reason").write.parquet(rejects)
-    path = next_version(spark, stored, named_batch_as_ids(resolved), "insert_ignore",
-                        "samples-by-name")
-    resolved.unpersist()
-    return read_samples_version(spark, path)
+    stored, path = version.rows(years_of(incoming)), new_output_path(version.spark, "load-records")
+    weekly_records(stored, incoming).write.partitionBy("outcome").parquet(path)
+    records = version.spark.read.parquet(path)
+    added = with_sequence_ids(records.filter("outcome = 'added'"), ["load_date", "record_seq"], version.last_id())
+    before = version.rows().count()
+    version = version.with_added(merge.as_stored(added))
+    loads = records.groupBy("load_date").agg(
+        F.count("*").alias("n_records"),
+        *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in ("known", "repeated", "added")],
+        F.count_if("changed").alias("n_changed"))
+    # One row for each date, so a single task can add them up.
+    so_far = F.sum("n_added").over(Window.orderBy("load_date"))
+    return version, loads.withColumn("total_after", so_far + F.lit(before))
+
+
+def append_weekly_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of the weekly batches, which are appended to the stored samples."""
+    stored = version_of(spark, table_path(data_dir, "stored_samples"))
+    return append_weekly_loads(stored, read_table(spark, data_dir, "incoming_samples"))[1]
 
 
 # The loads stated in SQL over views named after the tables (DuckDB dialect). Keys compare
@@ -222,3 +201,24 @@ WITH {_winners_sql("DESC")}
 UNION ALL
 {_new_rows_sql("DESC")}
 """
+
+APPEND_WEEKLY_LOADS_SQL = """
+WITH records AS (SELECT DISTINCT *, CAST(loaded_at AS DATE) AS load_date FROM incoming_samples),
+stored AS (
+  SELECT sample_datetime, station_id, type, sample_depth_type, arg_min(struct_pack(v := value), id).v AS value
+  FROM stored_samples GROUP BY ALL),
+judged AS (
+  SELECT r.load_date, s.known, s.known AND r.value IS DISTINCT FROM s.value AS changed,
+         row_number() OVER (PARTITION BY r.sample_datetime, r.station_id, r.type, r.sample_depth_type
+                            ORDER BY r.load_date, r.record_seq) AS nth
+  FROM records r LEFT JOIN (SELECT *, true AS known FROM stored) s
+    ON s.sample_datetime IS NOT DISTINCT FROM r.sample_datetime AND s.station_id IS NOT DISTINCT FROM r.station_id
+   AND s.type IS NOT DISTINCT FROM r.type AND s.sample_depth_type IS NOT DISTINCT FROM r.sample_depth_type),
+loads AS (
+  SELECT load_date, count(*) AS n_records, count(*) FILTER (known) AS n_known,
+         count(*) FILTER (known IS NULL AND nth > 1) AS n_repeated,
+         count(*) FILTER (known IS NULL AND nth = 1) AS n_added, count(*) FILTER (changed) AS n_changed
+  FROM judged GROUP BY load_date)
+SELECT *, (SELECT count(*) FROM stored_samples) + sum(n_added) OVER (ORDER BY load_date) AS total_after
+FROM loads
+"""
