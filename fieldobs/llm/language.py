@@ -30,12 +30,15 @@ UNKNOWN = "und"
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed byte trigrams in lower case, each text between spaces, and where each text's begin."""
-    data, offsets = utf8(pc.binary_join_element_wise(" ", pc.utf8_lower(pc.fill_null(texts, "")), " ",
-                                                     ""))
-    wide = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint32)
+    data, offsets = utf8(pc.binary_join_element_wise(" ", pc.utf8_lower(pc.fill_null(texts, "")), "  ", ""))
+    wide = data.astype(np.uint32)
     hashes = wide[:-2] * np.uint32(0x9E3779B1) + wide[1:-1] * np.uint32(0x85EBCA77) \
         + wide[2:] * np.uint32(0xC2B2AE3D)
-    return (hashes ^ (hashes >> np.uint32(15))) >> np.uint32(32 - GRAM_BITS), offsets
+    inside = np.ones(len(hashes), dtype=bool)  # not across the border to the next text
+    for back in (1, 2):
+        inside[offsets[1:-1] - back] = False
+    hashes = (hashes ^ (hashes >> np.uint32(15))) >> np.uint32(32 - GRAM_BITS)
+    return hashes[inside], offsets - 2 * np.arange(len(offsets))
 
 
 def codewords(n: int) -> np.ndarray:

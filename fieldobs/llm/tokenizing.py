@@ -34,12 +34,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _load(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
-    return tokenizer
-
-
 class _Memory(dict):
     """What a worker remembers, with what only the current texts need in ``passing``."""
 
@@ -61,11 +55,14 @@ class Encoder:
     """Ids of texts as little-endian 32-bit integers.
 
     ``joined_by_space`` tells how the tokenizer treats the space before a word: True if it belongs
-    to the word's ids (byte-level vocabularies), False if white space is dropped.
+    to the word's ids (byte-level vocabularies), False if white space is dropped. Control strings such as
+    ``<|endoftext|>`` in a text get their own ids, as the tokenizer gives them by default, unless
+    ``plain_control`` makes them ordinary text.
     """
 
-    def __init__(self, path: str, joined_by_space: bool):
-        self._tokenizer = _load(path)
+    def __init__(self, path: str, joined_by_space: bool, plain_control: bool = False):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = plain_control
         self._space = " " if joined_by_space else ""
         self._pieces, self._words = _Memory(REMEMBERED_PIECES), _Memory(REMEMBERED_WORDS)
 
@@ -113,6 +110,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, joined_by_space: bool) -> Encoder:
+def encoder(path: str, joined_by_space: bool, plain_control: bool = False) -> Encoder:
     """The worker's encoder for a tokenizer file, kept from one task to the next."""
-    return Encoder(path, joined_by_space)
+    return Encoder(path, joined_by_space, plain_control)

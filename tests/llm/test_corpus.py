@@ -178,6 +178,24 @@ def test_languages_are_told_apart(spark, n):
     assert all(0 <= f.score <= 1 for f in got.values())
 
 
+def test_language_does_not_depend_on_neighbours(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    texts = ["ok", "zebra", "apple", "", "é", None, "a b", "x" * 50, BASE[0]]
+    grams, starts = language.grams(pa.array(texts))
+    for i, text in enumerate(texts):
+        padded = f" {(text or '').lower()}  ".encode()
+        assert starts[i + 1] - starts[i] == len(padded) - 2
+        assert (grams[starts[i]:starts[i + 1]] == language.grams(pa.array([text], pa.string()))[0]).all()
+    docs = spark.createDataFrame([(i, BASE[i], f"l{i % 2}") for i in range(12)], "doc_id long, text string, lang string")
+    model = language.train(docs)
+    names, scores = model.predict(pa.array(texts))
+    for i, text in enumerate(texts):
+        alone, score = model.predict(pa.array([text], pa.string()))
+        assert alone == [names[i]] and np.isclose(score[0], scores[i], atol=1e-12)
+
+
 def test_codewords_differ():
     for n in (2, 5, 7, 8, 40):
         codes = language.codewords(n)

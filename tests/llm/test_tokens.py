@@ -12,20 +12,21 @@ from fieldobs.llm.tokenizing import encoder, tokenizer_path
 
 #: Texts made up for the test: odd white space, marks, control strings, no spaces, other scripts.
 TEXTS = ["", None, " ", "a  b", "a   b", "a \n b", "a\n  \n\tb  ", "it's we'll  'S", "wo.\nNe xt.\nMe",
-         "a.. b!? c", "\x1c a\x1c b", "É é", "<|endoftext|> a", "ΑΣ ΑΣ. b", "a　 b",
+         "a.. b!? c", "\x1c a\x1c b", "É é", "<|endoftext|> a", "b <|endoftext|> a<|startoftext|>b", "ΑΣ ΑΣ. b", "a　 b",
          "a" * 3000 + " b", "word " * 9000, "x.\n\ny", "it 's 'save it'save", "12 3.4,5"]
 
 
-def whole_ids(name, text, end):
+def whole_ids(name, text, end, plain_control=False):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain_control
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], dtype="<u4")
 
 
+@pytest.mark.parametrize("plain_control", [False, True])
 @pytest.mark.parametrize("name, spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_pieces_give_the_ids_of_whole_texts(name, spaced):
-    got = encoder(tokenizer_path(name), spaced).encode([t or "" for t in TEXTS])
-    assert got == [whole_ids(name, t, 0)[:-1].tobytes() for t in TEXTS]
+def test_pieces_give_the_ids_of_whole_texts(name, spaced, plain_control):
+    got = encoder(tokenizer_path(name), spaced, plain_control).encode([t or "" for t in TEXTS])
+    assert got == [whole_ids(name, t, 0, plain_control)[:-1].tobytes() for t in TEXTS]
 
 
 @pytest.mark.parametrize("top", [1, 2, 9, 300, 70_000, 2**60])
