@@ -5,11 +5,13 @@ order. Each document gets several sketches: the runs with the three smallest has
 the second occurrence of a run counts as another run. Documents with an equal sketch are candidates, and
 an alignment of the whole texts decides. Linked documents form a class.
 
-Equal texts are compared once. Small buckets of candidates are compared pair by pair. In a larger one, all
-members are first aligned with the one that most others resemble, and the same within the smaller buckets
-that two equal sketches make. As long as a bucket holds several classes, more of its members are aligned with
-all those of other classes, several times as many in each round. So in the end, any two documents of a bucket
-are in one class or have been aligned.
+Equal texts are compared once. Small buckets of candidates are compared pair by pair. A larger one comes from
+runs that many texts have, which are of two kinds. Texts that merely quote a common passage have other runs
+too, and near duplicates share some of these: such texts are compared if they share one of their rarer runs.
+Texts that consist of common runs are the many copies of something. All of them are first aligned with the one
+that most others resemble, and the same within the smaller buckets that two equal sketches make. As long as a
+bucket holds several classes, more of its members are aligned with all those of other classes, several times
+as many in each round. So in the end, any two of them are in one class or have been aligned.
 """
 
 from __future__ import annotations
@@ -34,10 +36,13 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_RUNS = 16, 3
 #: Buckets of up to so many documents are compared pair by pair.
 SMALL_BUCKET = 8
+#: A text with a larger share of common runs counts as consisting of them. Others are looked up by so many of
+#: their rarer runs: near duplicates share one of them with a chance of 0.98 or more.
+COMMON_SHARE, RARER_RUNS = 0.85, 24
 #: A text's runs are counted in so many parts by hash, to rule out pairs without their texts.
 PARTS = 256
 #: Each round aligns so many times more members of a bucket with the others than the round before.
-MORE_HUBS = 8
+MORE_HUBS = 16
 
 
 def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -151,6 +156,26 @@ def small_bucket_pairs(rows: DataFrame) -> DataFrame:
     return small.select("some", F.explode("some").alias("x")).select("x", F.explode("some").alias("y"))
 
 
+def rarer_runs(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each document of ``ids`` that shares runs with others of them: its ``common`` share of runs that more than
+    ``SMALL_BUCKET`` have, and in ``rarer`` some of the others."""
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found, first, _ = runs(part.column("text"))
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "runs": pa.ListArray.from_arrays(
+                    pa.array(first, pa.int32()), pa.array(found.view(np.int64)))})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
+    listed = stored(texts.mapInArrow(list_runs, "doc_id long, runs array<long>"), "runs")
+    each = listed.select("doc_id", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    held = each.join(each.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1"), "run")
+    is_common = F.col("texts") > SMALL_BUCKET
+    rarer = F.array_sort(F.collect_list(F.when(~is_common, F.col("run"))))
+    return stored(held.groupBy("doc_id", "n").agg(
+        (F.count_if(is_common) / F.col("n")).alias("common"), F.slice(rarer, 1, RARER_RUNS).alias("rarer")), "rarer-runs")
+
+
 def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes, with their ``class_id`` and how many ``peers``
     of that class the bucket has."""
@@ -164,10 +189,15 @@ def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
 def linked_documents(docs: DataFrame, sketched: DataFrame, counts: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document that has near duplicates."""
     rows = stored(buckets(sketched), "buckets")
-    liked = rows.groupBy("doc_id").agg(F.sum("size").alias("likes"))
-    members = rows.where(F.col("size") > SMALL_BUCKET).join(liked, "doc_id").select(
+    large = rows.where(F.col("size") > SMALL_BUCKET)
+    rarer = rarer_runs(docs, large.select("doc_id"))
+    liked = rows.groupBy("doc_id").agg(F.sum("size").alias("likes")).join(
+        rarer.where(F.col("common") > COMMON_SHARE), "doc_id", "left_semi")
+    members = large.join(liked, "doc_id").select(
         "key", "narrow", "doc_id", "n", "likes", F.col("doc_id").alias("class_id"), F.lit(1).alias("peers"))
-    pairs, links, n_hubs = small_bucket_pairs(rows), None, 1
+    # A rarer run is in SMALL_BUCKET texts at most.
+    quoting = rarer.select("doc_id", "n", F.explode("rarer").alias("key"), F.lit(1).alias("size"))
+    pairs, links, n_hubs = small_bucket_pairs(rows).unionByName(small_bucket_pairs(quoting)), None, 1
     while True:
         # Members of small classes go first: once they are aligned with all others, the bucket is done.
         again = links is not None
@@ -181,9 +211,11 @@ def linked_documents(docs: DataFrame, sketched: DataFrame, counts: DataFrame) ->
                 may_be_near("counts", "hub.counts", F.col("n") + F.col("hub.n")))
         stars = stars.select(
             F.struct("hub.doc_id", "hub.n").alias("x"), F.struct("doc_id", "n").alias("y"))
-        found = align(docs, to_align(stars if again else stars.unionByName(pairs)))
-        links = components(found.unionByName(links.select(
-            F.col("doc_id").alias("a"), F.col("class_id").alias("b"))) if again else found)
+        found = stored(align(docs, to_align(stars if again else stars.unionByName(pairs))), "found")
+        if not again:
+            links = components(found)
+        elif not found.isEmpty():
+            links = components(found.unionByName(links.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
         left = members.where("NOT narrow").join(
             hubs.select("key", "hub.doc_id"), ["key", "doc_id"], "left_anti")
         left = several_classes(left, links)
