@@ -5,11 +5,14 @@ order. Each document gets several sketches: the runs with the three smallest has
 the second occurrence of a run counts as another run. Documents with an equal sketch are candidates, and
 an alignment of the whole texts decides. Linked documents form a class.
 
-Equal texts are compared once. Small buckets of candidates are compared pair by pair. In a larger one, all
-members are first aligned with the one that most others resemble, and the same within the smaller buckets
-that two equal sketches make. As long as a bucket holds several classes, more of its members are aligned with
-all those of other classes, several times as many in each round. So in the end, any two documents of a bucket
-are in one class or have been aligned.
+Equal texts are compared once. Small buckets of candidates are compared pair by pair. A larger one comes from
+common runs, which more than a few texts have. Two near duplicates in it either share one of their rarer runs,
+and are looked up by these, or have only common runs in common. Then each consists of common runs to four fifths
+and one of them to eight ninths, or they would not be near. Such a ``core`` is the hub that others are aligned
+with: first the one that most others resemble, and the same within the smaller buckets that two equal sketches
+make. As long as a bucket holds several classes, more of its cores are aligned with the members of other classes
+that have enough common runs, several times as many in each round. So in the end, any two documents of a bucket
+are in one class, have been aligned, or cannot be near duplicates.
 """
 
 from __future__ import annotations
@@ -32,12 +35,17 @@ SIMILARITY = 0.8
 #: Sketches for each document, and runs in each. Documents at the limit share one of them with a
 #: chance of 1 - (1 - 0.8**3)**16, more than 0.9999.
 SKETCHES, SKETCH_RUNS = 16, 3
+#: Of two near duplicates that have only common runs in common, one has at least this share of them.
+CORE = 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9
 #: Buckets of up to so many documents are compared pair by pair.
 SMALL_BUCKET = 8
+#: Texts with fewer common runs than four fifths are looked up by so many of their rarer runs. Near duplicates
+#: among them share nearly a third of those, so they miss each other once in thousands of times.
+RARER_RUNS = 24
 #: A text's runs are counted in so many parts by hash, to rule out pairs without their texts.
 PARTS = 256
 #: Each round aligns so many times more members of a bucket with the others than the round before.
-MORE_HUBS = 8
+MORE_HUBS = 32
 
 
 def runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -151,6 +159,28 @@ def small_bucket_pairs(rows: DataFrame) -> DataFrame:
     return small.select("some", F.explode("some").alias("x")).select("x", F.explode("some").alias("y"))
 
 
+def run_shares(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each document of ``ids``, with ``n`` runs: how many of them are ``common``, which means that more than
+    ``SMALL_BUCKET`` of these documents have them, and the ``rarer`` runs to look it up by."""
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found, first, _ = runs(part.column("text"))
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "runs": pa.ListArray.from_arrays(
+                    pa.array(first, pa.int32()), pa.array(found.view(np.int64)))})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
+    listed = stored(texts.mapInArrow(list_runs, "doc_id long, runs array<long>"), "runs")
+    each = listed.select("doc_id", F.size("runs").cast("long").alias("n"), F.explode("runs").alias("run"))
+    held = each.join(each.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1"), "run")
+    is_common = F.col("texts") > SMALL_BUCKET
+    counted = held.groupBy("doc_id", "n").agg(
+        F.count_if(is_common).alias("common"), F.collect_list(F.when(~is_common, F.col("run"))).alias("rarer"))
+    few = F.slice(F.array_sort("rarer"), 1, RARER_RUNS)
+    return stored(counted.withColumn("rarer", F.when(
+        F.col("common") >= SIMILARITY * F.col("n") - 1e-6, F.col("rarer")).otherwise(few)), "run-shares")
+
+
 def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes, with their ``class_id`` and how many ``peers``
     of that class the bucket has."""
@@ -158,32 +188,44 @@ def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
         "class_id", F.coalesce("class_id", "doc_id"))
     peers = named.groupBy("key", "class_id").agg(F.count("*").alias("peers"))
     apart = peers.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
+    apart = apart.join(members.where("core").select("key"), "key", "left_semi")
     return named.join(peers.join(apart, "key"), ["key", "class_id"])
 
 
 def linked_documents(docs: DataFrame, sketched: DataFrame, counts: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document that has near duplicates."""
     rows = stored(buckets(sketched), "buckets")
+    large = rows.where(F.col("size") > SMALL_BUCKET)
+    shares = run_shares(docs, large.select("doc_id"))
     liked = rows.groupBy("doc_id").agg(F.sum("size").alias("likes"))
-    members = rows.where(F.col("size") > SMALL_BUCKET).join(liked, "doc_id").select(
-        "key", "narrow", "doc_id", "n", "likes", F.col("doc_id").alias("class_id"), F.lit(1).alias("peers"))
-    pairs, links, n_hubs = small_bucket_pairs(rows), None, 1
+    members = large.join(shares.drop("rarer").where(F.col("common") >= SIMILARITY * F.col("n") - 1e-6), ["doc_id", "n"]).join(
+        liked, "doc_id").select(
+        "key", "narrow", "doc_id", "n", "common", (F.col("common") >= CORE * F.col("n")).alias("core"), "likes",
+        F.col("doc_id").alias("class_id"), F.lit(1).alias("peers"))
+    # A rarer run is in SMALL_BUCKET texts at most.
+    rarer = shares.select("doc_id", "n", F.explode("rarer").alias("key"), F.lit(1).alias("size"))
+    pairs, links, n_hubs = small_bucket_pairs(rows).unionByName(small_bucket_pairs(rarer)), None, 1
     while True:
         # Members of small classes go first: once they are aligned with all others, the bucket is done.
         again = links is not None
-        hubs = stored(members.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(n_hubs)).alias("part")).agg(
-            F.min(F.struct("peers", (-F.col("likes")).alias("rank"), "doc_id", "n", "class_id",
+        hubs = stored(members.where("core").groupBy(
+            "key", F.pmod(F.xxhash64("doc_id"), F.lit(n_hubs)).alias("part")).agg(
+            F.min(F.struct("peers", (-F.col("likes")).alias("rank"), "doc_id", "n", "common", "class_id",
                            *["counts"] * again)).alias("hub")
         ).select("key", "hub"), "hubs")
-        stars = members.join(hubs, "key").where("class_id != hub.class_id")
+        shared = F.least("common", "hub.common")  # at most
+        stars = members.join(hubs, "key").where("class_id != hub.class_id").where(
+            shared >= SIMILARITY * (F.col("n") + F.col("hub.n") - shared) - 1e-6)
         if again:
-            stars = stars.where(F.least("n", "hub.n") >= SIMILARITY * F.greatest("n", "hub.n")).where(
-                may_be_near("counts", "hub.counts", F.col("n") + F.col("hub.n")))
+            stars = stars.where(may_be_near("counts", "hub.counts", F.col("n") + F.col("hub.n")))
         stars = stars.select(
             F.struct("hub.doc_id", "hub.n").alias("x"), F.struct("doc_id", "n").alias("y"))
-        found = align(docs, to_align(stars if again else stars.unionByName(pairs)))
-        links = components(found.unionByName(links.select(
-            F.col("doc_id").alias("a"), F.col("class_id").alias("b"))) if again else found)
+        found = stored(align(docs, to_align(stars if again else stars.unionByName(pairs))), "near")
+        if not again:
+            links = components(found)
+        elif not found.isEmpty():
+            links = components(found.unionByName(links.select(
+                F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
         left = members.where("NOT narrow").join(
             hubs.select("key", "hub.doc_id"), ["key", "doc_id"], "left_anti")
         left = several_classes(left, links)
@@ -257,12 +299,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` for every document: the smallest ``doc_id`` among its near duplicates.
 
     Case and punctuation don't matter. Null texts and texts without words are in no one's class but
-    their own. Other columns are ignored; ``doc_id`` must name a row.
+    their own. A row without an id gets the class of its equals, but gives no class its name. Other columns
+    are ignored; ``doc_id`` must name a row.
     """
     sketched = stored(sketch_documents(docs), "sketches")
-    first = sketched.where("n > 0").groupBy("words_key", "n").agg(
+    first = sketched.where("n > 0 AND doc_id IS NOT NULL").groupBy("words_key", "n").agg(
         F.min(F.struct("doc_id", "sketches")).alias("one"))
-    linked = linked_documents(docs, first.select("one.*", "n"), sketched.select("doc_id", "counts")).withColumnRenamed("doc_id", "first_id")
+    linked = linked_documents(docs, first.select("one.*", "n"), sketched.select(
+        "doc_id", "counts")).withColumnRenamed("doc_id", "first_id")
     named = first.select("words_key", "n", F.col("one.doc_id").alias("first_id")).join(
         linked, "first_id", "left").select("words_key", "n", F.coalesce("class_id", "first_id").alias("class_id"))
     return sketched.select("doc_id", "words_key", "n").join(named, ["words_key", "n"], "left").select(
