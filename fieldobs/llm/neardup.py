@@ -184,8 +184,8 @@ def run_shares(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def several_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes, with their ``class_id`` and how many ``peers``
     of that class the bucket has."""
-    named = members.drop("class_id", "peers").join(classes, "doc_id", "left").withColumn(
-        "class_id", F.coalesce("class_id", "doc_id"))
+    named = stored(members.drop("class_id", "peers").join(classes, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id")), "named")
     peers = named.groupBy("key", "class_id").agg(F.count("*").alias("peers"))
     apart = peers.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
     apart = apart.join(members.where("core").select("key"), "key", "left_semi")
