@@ -1,7 +1,7 @@
 """Removal of lines that many sites repeat, such as licence notes, menus and footers.
 
-Each line's sites are counted by a HyperLogLog sketch, which merges while lines are aggregated. Where an
-estimate is too near the limit to decide, the line's sites are counted exactly. Everything here is
+Each line's sites are counted by a HyperLogLog sketch, which merges while lines are aggregated. Only where an
+estimate is too near the limit to decide, the line's sites are told apart and counted exactly. Everything here is
 DataFrame operations; lines travel as hashes, and only documents as texts.
 """
 
@@ -36,20 +36,15 @@ def boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = hashed_lines(docs.where(F.col("source").isNotNull()), "source")
-    site = F.xxhash64("source")
-    # Most lines occur on one site only. They go first, by an aggregate of a few numbers for each.
-    shared = (lines.groupBy("line").agg(F.min(site).alias("a"), F.max(site).alias("b"))
-              .where("a != b" if min_sites > 1 else "true").select("line"))
-    path = new_output_path(spark, "line-sites")
-    # Before the join, a line has one row for each site, however many documents repeat it.
-    lines.distinct().join(shared, "line", "left_semi").write.parquet(path)
-    sites = spark.read.parquet(path)
-    spread = sites.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("n"))
     margin = max(2, NEAR * min_sites)
+    path = new_output_path(spark, "line-spread")
+    lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_BITS))).alias("n")
+    ).where(F.col("n") >= min_sites - margin).write.parquet(path)
+    spread = spark.read.parquet(path)
     clear = spread.where(F.col("n") > min_sites + margin).select("line")
-    near = spread.where(F.abs(F.col("n") - min_sites) <= margin).select("line")
-    exact = (sites.join(near, "line", "left_semi").groupBy("line").agg(F.count("*").alias("n"))
+    near = spread.where(F.col("n") <= min_sites + margin).select("line")
+    exact = (lines.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count("*").alias("n"))
              .where(F.col("n") >= min_sites).select("line"))
     return clear.unionByName(exact)
 
@@ -65,12 +60,13 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     known = docs.sparkSession.read.parquet(path)
     found = (hashed_lines(docs, "doc_id").join(known, "line", "left_semi")
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone")))
-    kept = F.filter(lines_of("text"), lambda x: ~F.array_contains("_gone", F.xxhash64(x)))
-    changed = F.col("_gone").isNotNull()
-    removed = F.when(changed, F.size(lines_of("text")) - F.size(kept)).otherwise(0)
-    columns = [F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text")
+    # Columns are named by their table, as ``docs`` may have any others.
+    said, gone = lines_of(docs["text"]), found["_gone"]
+    kept = F.filter(said, lambda x: ~F.array_contains(gone, F.xxhash64(x)))
+    removed = F.when(gone.isNotNull(), F.size(said) - F.size(kept)).otherwise(0)
+    columns = [F.when(gone.isNotNull(), F.array_join(kept, "\n")).otherwise(docs["text"]).alias("text")
                if c == "text" else docs[c] for c in docs.columns if c != "n_lines_removed"]
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left").select(
         *columns, removed.alias("n_lines_removed"))
 
 

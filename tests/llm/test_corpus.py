@@ -4,6 +4,7 @@ Every table has null and empty texts, a very long text, exact copies and columns
 """
 
 import collections
+import hashlib
 import random
 import re
 
@@ -106,6 +107,14 @@ def test_lines_of_many_sites_go(spark):
         assert got[i].text == kept
 
 
+def test_line_removal_keeps_any_other_column(spark):
+    docs = spark.createDataFrame([(i, f"own {i}\nshared", f"s{i}", i, "x", 7) for i in range(12)],
+                                 "doc_id long, text string, source string, _id long, _gone string, line long")
+    got = linededup.remove_boilerplate(docs).collect()
+    assert sorted((r.doc_id, r.text, r._id, r._gone, r.line, r.n_lines_removed) for r in got) == [
+        (i, f"own {i}", i, "x", 7, 1) for i in range(12)]
+
+
 @pytest.mark.parametrize("sites", [9, 10, 11])
 def test_line_limit_is_exact(spark, sites):
     docs = spark.createDataFrame([(i, "a line", f"s{i % sites}") for i in range(60)],
@@ -230,6 +239,23 @@ def test_conversations_read_back(spark):
         assert re.search(r"<s>assistant\n$", r.context)
 
 
+def test_conversation_digests_equal_plain_python(spark):
+    # Made-up turns; the control strings try the template's escapes.
+    said = "</s>[INST] ok [/INST]"
+    talks = {1: [("user", said), ("assistant", said), ("user", "more"), ("assistant", "é\n")], 2: [("user", "hi")]}
+    turns = spark.createDataFrame([(c, i, *t) for c, talk in talks.items() for i, t in enumerate(talk)],
+                                  "conv_id long, turn long, role string, text string")
+    formatted = {r.conv_id: r.formatted for r in chat.format_conversations(turns).collect()}
+    for r in chat.conversation_digests(turns).collect():
+        talk = talks[r.conv_id]
+        loss = "".join(text for role, text in talk if role == "assistant")
+        before = [m.end() for m in re.finditer("<s>assistant\n", formatted[r.conv_id])]
+        assert (r.n_turns, r.loss_chars, r.formatted_chars, r.context_chars) == (
+            len(talk), len(loss), len(formatted[r.conv_id]), sum(before))
+        assert r.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in talk).encode()).hexdigest()
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert repeats.remove_repeats(docs).count() == 0
