@@ -77,7 +77,11 @@ def read_turns(formatted: Column | str) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What each conversation's training text holds, read back from it: turns and trainable text."""
+    """What each conversation's training text holds, read back from it: turns and trainable text.
+
+    ``context_chars`` is the length of all its examples' contexts together, which is what the examples take
+    beside their replies.
+    """
     known = format_conversations(turns).withColumn("turns", read_turns("formatted")).select(
         "conv_id", "formatted", "replies", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(
@@ -85,8 +89,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"))
     trained = reply_examples(known).groupBy("conv_id").agg(
         *[F.first(c).alias(c) for c in ("n_turns", "turns_sha256", "formatted_chars")],
+        F.coalesce(F.sum(F.length("context")), F.lit(0)).alias("context_chars"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "reply"))),
                                  lambda e: unescape(F.coalesce(e["reply"], F.lit("")))), "").alias("loss"))
     return trained.select("conv_id", "n_turns", "turns_sha256",
                           F.length("loss").cast("long").alias("loss_chars"),
-                          F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+                          F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars", "context_chars")
