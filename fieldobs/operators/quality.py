@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,90 +124,77 @@ PROFILE_COLUMNS = ["column_name", "data_type", "n", "n_missing", "min", "q1", "m
                    "q3", "max"]
 
 
-#: Quantiles that one sketch gives, and the size from which on a range of values is narrowed further.
-SKETCH_STEPS, SMALL_RANGE = 64, 100_000
+#: Accuracy of the sketches that place the quartiles, and the size up to which a column is counted without one.
+PLACING, SMALL_COLUMN = 10_000, 100_000
+_EVERYTHING = [-math.inf, math.inf] * len(QUARTILES)
 
 
-@dataclass(frozen=True)
-class _Range:
-    """Values among which a column's quantile lies: from ``low`` to ``high``, ``size`` of them, with ``below``
-    values under them. ``rank`` is the quantile's place among all values, from 0."""
+def _numbers(df: DataFrame) -> DataFrame:
+    """One row ``(column_name, v)`` for each non-missing value of the profiled columns."""
+    profiled = [f for f in df.schema.fields if _is_profiled(f.dataType)]
+    numbers = df.select(*[F.when(~_missing(f.name, f.dataType), _as_number(f.name, f.dataType)).alias(f.name)
+                          for f in profiled])
+    return numbers.unpivot([], [numbers[f"`{f.name}`"] for f in profiled], "column_name", "v").filter("v IS NOT NULL")
 
-    low: float
-    high: float
-    below: int
-    size: int
-    rank: float
 
-    def narrowed(self, sketch: list[float]) -> tuple[float, float]:
-        """Bounds from quantiles of the range's values, one step further out than the rank needs."""
-        at = SKETCH_STEPS * (self.rank - self.below) / self.size
-        return sketch[max(0, math.floor(at) - 1)], sketch[min(SKETCH_STEPS, math.ceil(at) + 1)]
+def quartile_ranges(values: DataFrame) -> dict[str, list[float]]:
+    """Per column the ends of a small range around each quartile, twice as wide as a sketch can be off.
 
-    def holds_rank(self) -> bool:
-        return self.below <= math.floor(self.rank) and math.ceil(self.rank) < self.below + self.size
+    The ranges hold about a thousandth of the values. Only the sketches' quantiles come to the driver.
+    """
+    ends = [p + side * 2 / PLACING for _, p in QUARTILES for side in (-1, 1)]
+    found = values.groupBy("column_name").agg(F.count("*").alias("n"), F.percentile_approx("v", ends, PLACING).alias("at"))
+    return {r.column_name: _EVERYTHING if r.n <= SMALL_COLUMN else r.at for r in found.collect()}
 
 
-def quartile_ranges(df: DataFrame) -> dict[tuple[str, str], _Range]:
-    """A small range of values around each column's quartiles, by column and name of the quartile.
+def quartiles_within(values: DataFrame, ranges: dict[str, list[float]]) -> DataFrame:
+    """``(column_name, q1, median, q3)`` of the columns with ranges; a quartile outside them is NULL.
 
-    Each pass counts the values in all ranges and sketches those of the large ones, which narrows these to a
-    twentieth. Only counts and sketches come to the driver.
+    Values outside the ranges are only counted, by the nearest range end below them, so few are put in order.
     """
-    columns = {f.name: F.when(~_missing(f.name, f.dataType), _as_number(f.name, f.dataType))
-               for f in df.schema.fields if _is_profiled(f.dataType)}
-    steps = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
-    bounds = {(c, q): (-math.inf, math.inf) for c in columns for q, _ in QUARTILES}
-    found: dict[tuple[str, str], _Range] = {}
-    while bounds:
-        different = list(dict.fromkeys((c, *ends) for (c, _), ends in bounds.items()))
-        aggs = []
-        for i, (c, low, high) in enumerate(different):
-            inside = F.when(columns[c].between(low, high), columns[c])
-            aggs += [F.count_if(columns[c] < low).alias(f"below{i}"), F.count(inside).alias(f"size{i}"),
-                     F.percentile_approx(inside, steps, 100 * SKETCH_STEPS).alias(f"sketch{i}")]
-        row, narrower = df.agg(*aggs).first(), {}
-        for key, (low, high) in bounds.items():
-            i = different.index((key[0], low, high))
-            below, size = row[f"below{i}"], row[f"size{i}"]
-            rank = found[key].rank if key in found else dict(QUARTILES)[key[1]] * (size - 1)
-            new = _Range(low, high, below, size, rank)
-            if size and new.holds_rank():
-                found[key] = new
-                tighter = new.narrowed(row[f"sketch{i}"])
-                if size > SMALL_RANGE and tighter != (low, high):
-                    narrower[key] = tighter
-        bounds = narrower
-    return found
+    ends = [f"end{i}" for i in range(2 * len(QUARTILES))]
+    known = values.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), *[F.lit(float(x)).alias(e) for e, x in zip(ends, at)])
+        for c, at in ranges.items()])))
+    v, inside = F.col("v"), F.lit(False)
+    for low, high in zip(ends[::2], ends[1::2]):
+        inside = inside | v.between(F.col(low), F.col(high))
+    below = F.greatest(*[F.when(v > F.col(high), F.col(high)) for high in ends[1::2]])
+    counts = values.join(F.broadcast(known), "column_name").groupBy(
+        "column_name", F.when(inside, v).otherwise(below).alias("at"), (~inside).alias("outside")).agg(
+        F.count("*").alias("times"))
+    column = Window.partitionBy("column_name")
+    counts = counts.withColumn("upto", F.sum("times").over(column.orderBy(F.asc_nulls_first("at"), "outside"))).withColumn(
+        "n", F.sum("times").over(column))
+
+    def value_at(rank: Column) -> Column:
+        here = (rank < F.col("upto")) & (rank >= F.col("upto") - F.col("times"))
+        return F.max(F.when(here & ~F.col("outside"), F.col("at")))
+
+    quartiles = []
+    for q, p in QUARTILES:
+        rank = F.lit(p) * (F.col("n") - 1)
+        low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
+        quartiles.append((low + (high - low) * (rank - F.floor(rank))).alias(q))
+    return counts.groupBy("column_name", "n").agg(*quartiles).drop("n")
 
 
 def exact_quartiles(df: DataFrame) -> DataFrame:
     """``(column_name, q1, median, q3)`` with linear interpolation between order statistics at
     0-based position p*(n-1), as R's default quantile.
 
-    Only values in a small range around each quartile are put in order (see :func:`quartile_ranges`).
+    Two passes over the table: one finds a small range around each quartile, the other counts all values and
+    puts those in the ranges in order. A column whose ranges miss a quartile is counted once more as a whole.
     """
-    types, parts = {f.name: f.dataType for f in df.schema.fields}, []
-    ranges = quartile_ranges(df)
-    for (c, q), r in ranges.items():
-        v = F.when(~_missing(c, types[c]), _as_number(c, types[c]))
-        parts.append(F.struct(F.lit(c).alias("column_name"), F.lit(q).alias("q"), F.lit(r.below).cast("long").alias("below"),
-                              F.lit(float(r.rank)).alias("rank"), F.when(v.between(r.low, r.high), v).alias("v")))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "column_name string, q1 double, median double, q3 double")
-    keys = ["column_name", "q", "below", "rank"]
-    counts = df.select(F.inline(F.array(*parts))).filter("v IS NOT NULL").groupBy(*keys, "v").agg(
-        F.count("*").alias("times"))
-    upto = F.col("below") + F.sum("times").over(Window.partitionBy("column_name", "q").orderBy("v"))
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("times")), F.col("v")))
-
-    rank = F.col("rank")
-    ends = counts.withColumn("upto", upto).groupBy("column_name", "q", "rank").agg(
-        value_at(F.floor(rank)).alias("low"), value_at(F.ceil(rank)).alias("high"))
-    value = F.col("low") + (F.col("high") - F.col("low")) * (rank - F.floor(rank))
-    return ends.groupBy("column_name").agg(*[F.max(F.when(F.col("q") == q, value)).alias(q) for q, _ in QUARTILES])
+    found = []
+    if any(_is_profiled(f.dataType) for f in df.schema.fields):
+        values = _numbers(df)
+        ranges = quartile_ranges(values)
+        while ranges:
+            rows = quartiles_within(values, ranges).collect()
+            found += [tuple(r) for r in rows if None not in r]
+            ranges = {r.column_name: _EVERYTHING for r in rows if None in r}
+    return df.sparkSession.createDataFrame(found, "column_name string, q1 double, median double, q3 double")
 
 
 def approx_quartiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -2,7 +2,9 @@
 DuckDB's own aggregates."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldobs.operators import quality as operators
 from fieldobs.plans import quality
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows, duck_rows
@@ -50,3 +52,23 @@ def test_profile_approx_within_rank_error(spark):
                 hi = sum(1 for v in values if v <= got)
                 target = p * (n - 1)
                 assert lo - 0.01 * e.n <= target <= hi + 0.01 * e.n
+
+
+def test_quartiles_of_large_columns_are_exact_in_two_passes(spark):
+    """Also of skewed, repeated and missing values; only values near the quartiles are put in order."""
+    n = 150_001
+    df = spark.range(n).select(
+        ((F.col("id") * 7919) % n).alias("spread"), F.exp((F.col("id") % 700).cast("double")).alias("skewed"),
+        F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id")).cast("int").alias("repeated"),
+        F.lit(None).cast("double").alias("missing"), F.lit("a").alias("text"))
+    got = {r.column_name: (r.q1, r.median, r.q3) for r in operators.exact_quartiles(df).collect()}
+    expected = df.select(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(c) for c in ("spread", "skewed", "repeated")]).first()
+    assert got == {c: tuple(expected[c]) for c in ("spread", "skewed", "repeated")}
+    ranges = operators.quartile_ranges(operators._numbers(df))["spread"]
+    assert all(0 < high - low < n / 1000 for low, high in zip(ranges[::2], ranges[1::2]))
+
+
+def test_quartile_missed_by_its_range_is_null(spark):
+    values = operators._numbers(spark.range(101).toDF("v1"))
+    missed = operators.quartiles_within(values, {"v1": [20.0, 24.0, 49.0, 51.0, 75.0, 75.0]}).first()
+    assert (missed.q1, missed.median, missed.q3) == (None, 50.0, 75.0)
