@@ -1,7 +1,7 @@
 """Fetching record pages from a remote feature service, one request key (station) at a time.
 
 The service answers ``(key, page)`` with an HTTP status and a JSON body
-``{"features": [...], "exceededTransferLimit": bool}``. Keys are spread over tasks by hash, so many
+``{"features": [...], "exceededTransferLimit": bool}``. Keys are spread evenly over tasks, so many
 stations are fetched at once while each station's pages are fetched in order, page 0 first, until
 a page comes back short (fewer features than the page size and no transfer-limit flag) or the
 service reports the page does not exist.
@@ -127,8 +127,9 @@ def fetch_pages(keys: DataFrame, transport_factory: Callable[[], object], key_co
     """
     spark = keys.sparkSession
     n = parallel_requests or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Dealt out in turn: Spark drops a second shuffle by key after distinct(), and may then merge all its tasks.
     distinct = keys.select(F.col(key_col).cast("string").alias("key")).filter(
-        F.col("key").isNotNull()).distinct().repartition(n, "key")
+        F.col("key").isNotNull()).distinct().repartition(n)
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()

@@ -92,3 +92,14 @@ def test_page_limit_gives_an_error_row_not_a_silent_stop(spark):
     # Without a limit every page is fetched until the service has no more.
     whole = feature_service.fetch_pages(keys, _factory(script), page_size=2).collect()
     assert sorted(r.page for r in whole) == [0, 1, 2, 3, 4]
+
+
+def test_keys_are_fetched_by_as_many_tasks_as_requested(spark):
+    """Also when that number is the shuffle partition count, the default."""
+    script = {(str(k), 0): [(200, _body(1))] for k in range(64)}
+    keys = spark.range(64).select(F.col("id").cast("string").alias("key"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for requests in (None, 3):
+        pages = feature_service.fetch_pages(keys, _factory(script), parallel_requests=requests)
+        tasks = pages.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks == (requests or n)
