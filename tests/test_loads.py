@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 
 from fieldobs.operators import merge
+from fieldobs.operators.ids import with_sequence_ids
 from fieldobs.plans import exports, loads
 from fieldobs.schemas import INCOMING_SAMPLES, SAMPLES
 from tests.conftest import sf_dir
@@ -158,3 +159,23 @@ def test_ordered_csv_spreads_a_repeated_key(spark, tmp_path):
     # The repeated day is written by more than one task.
     with_day = [p for p in parts if any(line.startswith("5,") for line in open(p))]
     assert len(with_day) > 1
+
+
+def test_numbering_computes_its_rows_once(spark):
+    """A load's joins must not run a second time for the ranges; rows that the caller keeps stay kept."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000, numPartitions=4).mapInPandas(counted, "id long").withColumnRenamed("id", "k")
+    numbered = with_sequence_ids(rows, ["k"], 10)
+    assert sorted((r.k, r.id) for r in numbered.collect()) == [(k, k + 11) for k in range(1000)]
+    assert seen.value == 1000
+    assert not rows.storageLevel.useMemory
+    kept = rows.filter("k < 10").persist()
+    with_sequence_ids(kept, ["k"], 0)
+    assert kept.storageLevel.useMemory
+    kept.unpersist()
