@@ -1,6 +1,7 @@
 """Token files and packing: exact round trips against the tokenizer run on whole texts."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,12 +9,13 @@ import pytest
 from tokenizers import Tokenizer
 
 from fieldobs.llm import packing, tokenfiles
-from fieldobs.llm.tokenizing import encoder, tokenizer_path
+from fieldobs.llm.tokenizing import Encoder, encoder, tokenizer_path
 
 #: Texts made up for the test: odd white space, marks, control strings, no spaces, other scripts.
 TEXTS = ["", None, " ", "a  b", "a   b", "a \n b", "a\n  \n\tb  ", "it's we'll  'S", "wo.\nNe xt.\nMe",
          "a.. b!? c", "\x1c a\x1c b", "É é", "<|endoftext|> a", "b <|endoftext|> a<|startoftext|>b", "ΑΣ ΑΣ. b", "a　 b",
-         "a" * 3000 + " b", "word " * 9000, "x.\n\ny", "it 's 'save it'save", "12 3.4,5"]
+         "a" * 3000 + " b", "word " * 9000, "x.\n\ny", "it 's 'save it'save", "12 3.4,5",
+         "a\x01 b \x01 c.\x01! \x01\x01 d"]
 
 
 def whole_ids(name, text, end, plain_control=False):
@@ -29,6 +31,38 @@ def test_pieces_give_the_ids_of_whole_texts(name, spaced, plain_control):
     assert got == [whole_ids(name, t, 0, plain_control)[:-1].tobytes() for t in TEXTS]
 
 
+class Counting:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("name, spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_new_words_are_encoded_together(name, spaced):
+    found = Encoder(tokenizer_path(name), spaced)
+    found._tokenizer = Counting(found._tokenizer)
+    text = " ".join(f"word{i}" for i in range(5000))
+    assert found.encode([text]) == [whole_ids(name, text, 0)[:-1].tobytes()]
+    assert found._tokenizer.texts < 100
+
+
+@pytest.mark.parametrize("name, spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_long_pieces_are_not_remembered(name, spaced):
+    found = Encoder(tokenizer_path(name), spaced)
+    found.encode(["a b"])
+    tracemalloc.start()
+    found.encode([" ".join(f"{i}-" * 30 for i in range(1000, 3000))])
+    found.encode(["a b"])
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 100_000
+
+
 @pytest.mark.parametrize("top", [1, 2, 9, 300, 70_000, 2**60])
 def test_packed_ids_read_back(top):
     rng = random.Random(top)
